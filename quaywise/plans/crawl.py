@@ -313,3 +313,110 @@ def listing_vessel_mismatch(spark: SparkSession, root: str) -> DataFrame:
     differs = ~_norm_name(F.col("listed_vessel")).eqNullSafe(_norm_name(F.col("page_vessel")))
     return both.where(differs).select("call_id", "listed_vessel", "page_vessel").distinct()
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (views named after the tables) that
+# state what the jobs above return; the tests compare both.
+
+LISTED_IDS_SQL = """
+WITH usable AS (
+  SELECT fetch_id, port, year, month, scope, page_no, body FROM listings
+  WHERE status = 200 AND CASE WHEN json_valid(body)
+    THEN json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY' ELSE false END
+), items AS (
+  SELECT fetch_id, port, year, month, scope, page_no,
+         unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS item_pos, body
+  FROM usable
+), typed AS (
+  SELECT fetch_id, port, year, month, scope, page_no, CAST(item_pos AS INTEGER) AS item_pos,
+         json_extract(body, '$.data[' || item_pos || ']') AS item
+  FROM items
+)
+SELECT fetch_id, port, year, month, scope, page_no, item_pos,
+       json_extract_string(item, '$.nomor_pkk') AS call_id
+FROM typed
+WHERE json_type(item, '$.nomor_pkk') = 'VARCHAR' AND json_extract_string(item, '$.nomor_pkk') <> ''
+"""
+
+ACCEPTED_RESPONSES_SQL = """
+SELECT page_id, call_id, port, fetched_at FROM detail_pages
+WHERE status = 200 AND html IS NOT NULL AND html <> ''
+"""
+
+SCAN_LISTINGS_SQL = """
+SELECT fetch_id, port, year, month, scope, page_no, status FROM listings
+WHERE port IN (SELECT port FROM ports) AND year = 2025 AND month BETWEEN 1 AND 6 AND scope IN ('dn', 'ln')
+"""
+
+LISTING_COVERAGE_SQL = f"""
+WITH ids AS ({LISTED_IDS_SQL}),
+grid AS (
+  SELECT p.port, y.year, m.month, s.scope
+  FROM ports p, (VALUES (2024), (2025)) y(year), range(1, 13) m(month), (VALUES ('dn'), ('ln')) s(scope)
+), n_ids AS (
+  SELECT port, year, month, scope, count(*) AS n FROM ids GROUP BY ALL
+), n_fetch AS (
+  SELECT port, year, month, scope, count(*) AS n FROM listings WHERE status = 200 GROUP BY ALL
+)
+SELECT g.port, CAST(g.year AS INTEGER) AS year, CAST(g.month AS INTEGER) AS month, g.scope,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS n_ids, CAST(coalesce(f.n, 0) AS BIGINT) AS n_fetches
+FROM grid g
+LEFT JOIN n_ids i ON i.port = g.port AND i.year = g.year AND i.month = g.month AND i.scope = g.scope
+LEFT JOIN n_fetch f ON f.port = g.port AND f.year = g.year AND f.month = g.month AND f.scope = g.scope
+"""
+
+PAGE_STORE_SQL = """
+SELECT call_id, page_id, port, fetched_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM detail_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+) WHERE rn = 1
+"""
+
+UNFETCHED_CALLS_SQL = f"""
+WITH ids AS ({LISTED_IDS_SQL}),
+last AS (
+  SELECT call_id, arg_max(status, (fetched_at, page_id)) AS last_status FROM detail_pages GROUP BY call_id
+)
+SELECT i.call_id, i.port, i.year, i.month, i.scope, count(*) AS times_listed, any_value(l.last_status) AS last_status
+FROM ids i LEFT JOIN last l ON l.call_id = i.call_id
+WHERE i.call_id NOT IN (
+  SELECT call_id FROM detail_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+)
+GROUP BY i.call_id, i.port, i.year, i.month, i.scope
+"""
+
+ORPHAN_PAGES_SQL = f"""
+WITH ids AS ({LISTED_IDS_SQL})
+SELECT page_id, call_id, port, fetched_at FROM detail_pages
+WHERE status = 200 AND html IS NOT NULL AND html <> ''
+  AND call_id NOT IN (SELECT call_id FROM ids)
+"""
+
+DUPLICATE_LISTING_IDS_SQL = f"""
+WITH ids AS ({LISTED_IDS_SQL}),
+per_fetch AS (SELECT call_id, fetch_id, count(*) AS n FROM ids GROUP BY ALL)
+SELECT call_id, CAST(sum(n) AS BIGINT) AS n_listed, count(*) AS n_fetches, max(n) AS max_in_one_fetch
+FROM per_fetch GROUP BY call_id HAVING sum(n) >= 2
+"""
+
+FETCH_STATUS_SUMMARY_SQL = """
+WITH r AS (
+  SELECT 'listings' AS source, port, status, body, fetched_at FROM listings
+  UNION ALL
+  SELECT 'detail_pages' AS source, port, status, html AS body, fetched_at FROM detail_pages
+)
+SELECT source, port, status, count(*) AS n_responses,
+       count(*) FILTER (WHERE body IS NULL OR body = '') AS n_empty,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM r GROUP BY ALL
+"""
+
+FAILED_LISTING_PAGES_SQL = """
+SELECT port, year, month, scope, page_no, count(*) AS n_attempts,
+       arg_max(status, (fetched_at, fetch_id)) AS last_status
+FROM listings
+GROUP BY ALL
+HAVING NOT bool_or(coalesce(CASE WHEN status = 200 AND json_valid(body)
+    THEN json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY' ELSE false END, false))
+"""
