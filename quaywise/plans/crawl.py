@@ -89,7 +89,7 @@ def quarantined_listings(listings: DataFrame) -> DataFrame:
 
 def ingest_listing_ids(listings: DataFrame, ids_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
     """Write listed ids partitioned by port, year, month, scope; set bad bodies apart."""
-    write_partitioned(listed_ids(listings), ids_path, PARTITION_COLS, spread_cols=("fetch_id",), mode=mode)
+    write_partitioned(listed_ids(listings), ids_path, PARTITION_COLS, mode=mode)
     quarantined_listings(listings).write.mode(mode).parquet(quarantine_path)
 
 
