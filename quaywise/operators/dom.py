@@ -44,6 +44,7 @@ class _Builder(HTMLParser):
         self.root = Element("[document]", {}, None)
         self.stack = [self.root]
         self.open_count = {}
+        self.in_string = False
 
     def _append(self, tag, attrs):
         parent = self.stack[-1]
@@ -52,15 +53,19 @@ class _Builder(HTMLParser):
         return el
 
     def handle_starttag(self, tag, attrs):
+        self.in_string = False
         el = self._append(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(el)
             self.open_count[tag] = self.open_count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
+        self.in_string = False
         self._append(tag, attrs)
 
     def handle_endtag(self, tag):
+        # Every tag event ends the current string, even an ignored end tag.
+        self.in_string = False
         if not self.open_count.get(tag):
             return
         while len(self.stack) > 1:
@@ -71,17 +76,28 @@ class _Builder(HTMLParser):
 
     def _string(self, kind, data):
         children = self.stack[-1].children
-        if children and isinstance(children[-1], list) and children[-1][0] == kind:
+        if self.in_string and children and isinstance(children[-1], list) and children[-1][0] == kind:
             children[-1][1] += data
         else:
             children.append([kind, data])
+        self.in_string = kind != COMMENT
 
     def handle_data(self, data):
         self._string(RAW if self.stack[-1].tag in RAW_TEXT_TAGS else TEXT, data)
 
     def handle_comment(self, data):
+        self.in_string = False
         self._string(COMMENT, data)
 
+    def handle_decl(self, decl):
+        self.in_string = False
+
+    def handle_pi(self, data):
+        self.in_string = False
+
+    def unknown_decl(self, data):
+        self.in_string = False
+
 
 def _has_badge_class(el):
     cls = el.attrs.get("class")

@@ -8,12 +8,17 @@ bodies are never shuffled.
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywise.functions.ranking import global_row_number
 from quaywise.functions.text import part
 from quaywise.operators import markup as M
-from quaywise.session import widen
+from quaywise.session import run_dir, widen
+from quaywise.sources.sinks import write_csv
 from quaywise.sources.stored import accept_responses, current_fetch_ids, read_table
 
 PAGE_KEYS = ("page_id", "call_id", "port", "fetched_at")
@@ -32,9 +37,49 @@ PARTICULARS = (
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Accepted fetches, parsed once: page keys plus the parsed arrays."""
+    """Accepted fetches, parsed: page keys plus the parsed arrays.
+
+    A plain scan of a stored page table is parsed once per session and kept
+    (memory, then local disk) for every job that reads the same files; the
+    lineage stays, so a lost executor's share is parsed again.
+    """
+    key = _scan_key(pages)
+    if key is not None and key in _PARSED:
+        return _PARSED[key]
     acc = accept_responses(pages).select(*PAGE_KEYS, "html")
-    return M.parse_pages(widen(acc))
+    out = M.parse_pages(widen(acc))
+    if key is not None:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        _PARSED[key] = out
+    return out
+
+
+_PARSED = {}
+
+
+def _scan_key(pages: DataFrame):
+    """Identity of an unfiltered stored-table scan: its files and their versions."""
+    plan = pages._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "Relation" and "LogicalRelation" not in plan.getClass().getName():
+        return None
+    files = tuple(sorted(pages.inputFiles()))
+    if not files:
+        return None
+    fs = pages.sparkSession._jvm.org.apache.hadoop.fs
+    conf = pages.sparkSession._jsc.hadoopConfiguration()
+    stamps = []
+    for f in files:
+        path = fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getModificationTime(), status.getLen()))
+    return (pages.sparkSession.sparkContext.applicationId, tuple(stamps))
+
+
+def release_parsed() -> None:
+    """Drop every cached parsed page table."""
+    for df in _PARSED.values():
+        df.unpersist()
+    _PARSED.clear()
 
 
 def extracted(parsed_pages: DataFrame) -> DataFrame:
@@ -232,3 +277,109 @@ def unpivot_legs(spark: SparkSession, root: str) -> DataFrame:
         F.col("l.berth").alias("berth"),
         *work_order_cols(),
     )
+
+
+# ---------------------------------------------------------------- table records
+
+
+def records_of(parsed_pages: DataFrame, table_index: int = 0) -> DataFrame:
+    """Long-form records of one table: (page_id, row_pos, field_pos, field, value).
+
+    The first row is a header when any of its cells is th. Data rows use only
+    their td cells; the i-th td takes the i-th header name, else ``col_<i>``.
+    A repeated name keeps its first position and its last value.
+    """
+    rows = f"coalesce(get(tables, {table_index}).rows, array())"
+    df = parsed_pages.select(
+        "page_id",
+        F.expr(f"exists(get({rows}, 0).cells, c -> c.th)").alias("has_header"),
+        F.expr(f"{rows}").alias("rows"),
+    )
+    df = df.select(
+        "page_id",
+        F.expr("CASE WHEN has_header THEN transform(rows[0].cells, c -> c.text) ELSE array() END").alias("header"),
+        F.expr("filter(transform(rows, (r, i) -> named_struct('i', i, 'tds', filter(r.cells, c -> NOT c.th))), "
+               "x -> (NOT has_header OR x.i > 0) AND size(x.tds) > 0)").alias("data"),
+    )
+    df = df.select("page_id", "header", F.explode("data").alias("d"))
+    df = df.select(
+        "page_id",
+        F.col("d.i").alias("row_pos"),
+        F.expr("transform(d.tds, (c, i) -> named_struct('k', coalesce(get(header, i), concat('col_', i)), "
+               "'v', c.text))").alias("pairs"),
+    ).withColumn("keys", F.expr("transform(pairs, p -> p.k)"))
+    df = df.select(
+        "page_id", "row_pos",
+        F.expr("filter(transform(pairs, (p, i) -> named_struct('field', p.k, 'field_pos', i, "
+               "'value', get(pairs, size(keys) - cast(array_position(reverse(keys), p.k) as int)).v)), "
+               "x -> array_position(keys, x.field) = x.field_pos + 1)").alias("fields"),
+    )
+    return df.select("page_id", F.col("row_pos").cast("int"), F.explode("fields").alias("f")).select(
+        "page_id", "row_pos", F.col("f.field_pos").cast("int").alias("field_pos"),
+        F.col("f.field").alias("field"), F.col("f.value").alias("value"),
+    )
+
+
+def table_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of each accepted page's first table, keyed by header or column position."""
+    return records_of(parsed(_pages(spark, root)))
+
+
+def key_union_of(attrs: DataFrame, key_col: str = "attr_key", pos_col: str = "attr_pos") -> DataFrame:
+    """Distinct keys with where they first occur, ranked in first-seen order."""
+    first = attrs.groupBy(F.col(key_col).alias("attr_key")).agg(
+        F.min(F.struct("page_id", F.col(pos_col).alias("pos"))).alias("first"),
+        F.count_distinct("page_id").alias("n_pages"),
+    ).select(
+        "attr_key", F.col("first.page_id").alias("first_page_id"),
+        F.col("first.pos").cast("int").alias("first_pos"), "n_pages",
+    )
+    return global_row_number(first, ["first_page_id", "first_pos"], "rank").select(
+        "attr_key", "first_page_id", "first_pos", "rank", "n_pages"
+    )
+
+
+def key_union(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vessel attribute keys across all pages, in first-seen order."""
+    return key_union_of(attributes(parsed(_pages(spark, root)), 0))
+
+
+MAX_RECORD_KEYS = 10_000
+
+
+def write_records_of(records: DataFrame, json_path: str, csv_path: str, max_keys: int = MAX_RECORD_KEYS) -> DataFrame:
+    """Write records as JSON Lines (absent keys omitted) and as CSV over the key union.
+
+    Only the distinct key names reach the driver, at most ``max_keys`` of them,
+    ordered by first appearance (page, row, position). Each record is one row
+    holding a map, so the CSV columns are map lookups with no pivot shuffle.
+    """
+    order = key_union_of(records.select("page_id", F.col("field").alias("attr_key"),
+                                        (F.col("row_pos") * F.lit(1 << 20) + F.col("field_pos")).alias("attr_pos")))
+    keys = [r.attr_key for r in order.orderBy("rank").limit(max_keys + 1).collect()]
+    if len(keys) > max_keys:
+        raise ValueError(f"more than {max_keys} distinct record keys; pass a fixed key layout instead")
+    per_record = records.groupBy("page_id", "row_pos").agg(
+        F.array_sort(F.collect_list(F.struct("field_pos", "field", "value"))).alias("entries")
+    )
+    per_record = per_record.select(
+        "page_id", "row_pos",
+        F.map_from_entries(F.expr("transform(entries, e -> struct(e.field, e.value))")).alias("record"),
+    ).persist()
+    try:
+        per_record.select("page_id", "row_pos", F.to_json("record").alias("record")).write.mode("overwrite").json(json_path)
+        csv_cols = [F.try_element_at("record", F.lit(k)).alias(k) for k in keys]
+        write_csv(per_record.select(*csv_cols), csv_path)
+    finally:
+        per_record.unpersist()
+    return per_record.select("page_id", "row_pos", F.to_json("record").alias("record"))
+
+
+def write_records(spark: SparkSession, root: str) -> DataFrame:
+    """First-table records of every page written as JSON and as CSV."""
+    out = run_dir(spark, "records")
+    return write_records_of(
+        records_of(parsed(_pages(spark, root))),
+        posixpath.join(out, "json"),
+        posixpath.join(out, "csv"),
+    )
