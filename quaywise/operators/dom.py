@@ -13,6 +13,8 @@ expression over these arrays.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -99,6 +101,94 @@ class _Builder(HTMLParser):
         self.in_string = False
 
 
+# One-pass tokenizer for the common, well-formed subset of markup. Any construct
+# it does not recognise exactly (processing instructions, bogus comments or
+# declarations, unusual tag or attribute syntax, unterminated raw text) makes
+# the page go through the standard library parser instead, so both paths
+# build the same tree.
+_TOKEN = re.compile(
+    r"""(?P<text>[^<]+)"""
+    r"""|<!--(?P<comment>.*?)--\s*>"""
+    r"""|<!(?P<decl>[dD][oO][cC][tT][yY][pP][eE][^>]*)>"""
+    r"""|</\s*(?P<end>[a-zA-Z][-.a-zA-Z0-9:_]*)\s*>"""
+    r"""|<(?P<start>[a-zA-Z][-.a-zA-Z0-9:_]*)"""
+    r"""(?P<attrs>(?:\s+[a-zA-Z_:][-.a-zA-Z0-9_:]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?)*)"""
+    r"""\s*(?P<close>/?)>"""
+    r"""|(?P<lt><)(?=[^a-zA-Z/!?])""",
+    re.S,
+)
+_ATTR = re.compile(r"""([a-zA-Z_:][-.a-zA-Z0-9_:]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+))?""")
+_RAW_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in RAW_TEXT_TAGS}
+
+
+class _Unsupported(Exception):
+    pass
+
+
+def _attrs(raw):
+    out = []
+    for m in _ATTR.finditer(raw):
+        name, value = m.group(1).lower(), m.group(2)
+        if value is not None:
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            if value:
+                value = unescape(value)
+        out.append((name, value))
+    return out
+
+
+def _fast_feed(builder, html):
+    scan = _TOKEN.scanner(html)
+    pos, n = 0, len(html)
+    while pos < n:
+        m = scan.match()
+        if m is None:
+            raise _Unsupported
+        text, comment, decl, end, start, attrs, close, _ = m.groups()
+        if text is not None:
+            builder.handle_data(unescape(text) if "&" in text else text)
+        elif start is not None:
+            tag = start.lower()
+            attrs = _attrs(attrs) if attrs else []
+            if close:
+                builder.handle_startendtag(tag, attrs)
+            else:
+                builder.handle_starttag(tag, attrs)
+                if tag in RAW_TEXT_TAGS:
+                    stop = _RAW_END[tag].search(html, m.end())
+                    if stop is None:
+                        raise _Unsupported
+                    if stop.start() > m.end():
+                        builder.handle_data(html[m.end():stop.start()])
+                    builder.handle_endtag(tag)
+                    pos = stop.end()
+                    scan = _TOKEN.scanner(html, pos)
+                    continue
+        elif end is not None:
+            builder.handle_endtag(end.lower())
+        elif comment is not None:
+            builder.handle_comment(comment)
+        elif decl is not None:
+            builder.handle_decl(decl)
+        else:
+            builder.handle_data("<")
+        pos = m.end()
+
+
+def build_tree(html):
+    """The element tree of a page: fast path first, standard parser otherwise."""
+    builder = _Builder()
+    try:
+        _fast_feed(builder, html)
+        return builder.root
+    except _Unsupported:
+        builder = _Builder()
+        builder.feed(html)
+        builder.close()
+        return builder.root
+
+
 def _has_badge_class(el):
     cls = el.attrs.get("class")
     return bool(cls) and "badge" in cls
@@ -124,17 +214,15 @@ def parse_page(html):
     badge_hit: text of the badge found next to a captain label, or None.
     badge_first: text of the page's first badge, or None.
     """
-    builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    root = build_tree(html)
 
     texts = []
     elements = []
     labels = []
     # Iterative pre-order walk; assigns element order and text-node ranges.
-    stack = [(builder.root, 0)]
-    builder.root.order = -1
-    builder.root.t0 = 0
+    stack = [(root, 0)]
+    root.order = -1
+    root.t0 = 0
     while stack:
         el, i = stack.pop()
         if i < len(el.children):
