@@ -1,0 +1,80 @@
+"""Spark page jobs against a plain-Python statement of the rules, on the odd tables."""
+
+import os
+
+import pandas as pd
+import pytest
+
+import rules
+from quaywise.operators.dom import parse_page
+from quaywise.plans import pages as P
+
+
+@pytest.fixture(scope="module")
+def root(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="module")
+def parsed_pages(root):
+    df = pd.read_parquet(os.path.join(root, "detail_pages.parquet"))
+    df = df[(df.status == 200) & df.html.notna() & (df.html != "")]
+    return {int(r.page_id): parse_page(r.html) for r in df.itertuples()}
+
+
+def by_key(df, key="page_id"):
+    return {r[key]: r for r in (row.asDict() for row in df.collect())}
+
+
+def test_titles(spark, root, parsed_pages):
+    got = {r.page_id: r.title for r in P.page_title(spark, root).collect()}
+    want = {pid: rules.title(p[0], p[1]) for pid, p in parsed_pages.items()}
+    assert got == {k: v for k, v in want.items() if v is not None}
+
+
+def test_vessel_attributes(spark, root, parsed_pages):
+    got = sorted((r.page_id, r.attr_key, r.attr_value, r.attr_pos) for r in P.vessel_attributes(spark, root).collect())
+    want = sorted((pid, k, v, pos) for pid, p in parsed_pages.items()
+                  for k, v, pos in rules.entries(p[2][0] if p[2] else None))
+    assert got == want
+
+
+def test_schedule_fields(spark, root, parsed_pages):
+    got = {r.page_id: (r.eta, r.etd) for r in P.schedule_fields(spark, root).collect()}
+    want = {pid: (rules.schedule(p[0], p[2], "ETA"), rules.schedule(p[0], p[2], "ETD")) for pid, p in parsed_pages.items()}
+    assert got == want
+
+
+def test_service_rows(spark, root, parsed_pages):
+    got = sorted(tuple(r) for r in P.service_rows(spark, root).collect())
+    want = sorted((pid, i, *row) for pid, p in parsed_pages.items() for i, row in enumerate(rules.services(p[2])))
+    assert got == want
+
+
+def test_captains(spark, root, parsed_pages):
+    got = {r.page_id: r.captain for r in P.captain_names(spark, root).collect()}
+    want = {pid: rules.clean_name(p[3] if p[3] is not None else (p[4] or None)) for pid, p in parsed_pages.items()}
+    assert got == want
+
+
+def test_particulars(spark, root, parsed_pages):
+    got = {r[0]: tuple(r[1:]) for r in P.vessel_particulars(spark, root).collect()}
+    want = {}
+    for pid, p in parsed_pages.items():
+        d = {k: v for k, v, _ in rules.entries(p[2][0] if p[2] else None)}
+        b, g = d.get("Bendera / Call Sign / IMO"), d.get("GT / DWT")
+        want[pid] = (rules.part(b, 0), rules.part(b, 1), rules.part(b, 2), rules.part(g, 0), rules.part(g, 1),
+                     rules.part(d.get("Draft Depan / Belakang / Max"), 2), rules.part(d.get("Panjang / Lebar"), 1))
+    assert got == want
+
+
+def test_status_summary_and_first_service(spark, root, parsed_pages):
+    got = {r.page_id: (r.arrival_statuses, r.departure_statuses) for r in P.status_summary(spark, root).collect()}
+    firsts = {r[0]: tuple(r[1:]) for r in P.first_service(spark, root).collect()}
+    for pid, p in parsed_pages.items():
+        rows = rules.services(p[2])
+        arr = [r for r in rows if r[0] in rules.ARRIVAL]
+        dep = [r for r in rows if r[0] in rules.DEPARTURE]
+        assert got[pid] == ("; ".join(r[4] for r in arr), "; ".join(r[4] for r in dep))
+        pick = lambda rs: [rs[0][i] for i in (0, 1, 2, 3, 5, 6, 7, 8)] if rs else [""] * 8
+        assert firsts[pid] == tuple(pick(arr) + pick(dep))
