@@ -125,8 +125,9 @@ def listing_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ingest listing bodies into the listed-id table, quarantining bad bodies."""
     out = run_dir(spark, "listing_ids")
     ids_path, quarantine_path = posixpath.join(out, "ids"), posixpath.join(out, "quarantine")
-    ingest_listing_ids(read_table(spark, root, "listings"), ids_path, quarantine_path)
-    return read_listing_ids(spark, ids_path)
+    listings = read_table(spark, root, "listings")
+    ingest_listing_ids(listings, ids_path, quarantine_path)
+    return listed_ids(listings)
 
 
 def listing_coverage(spark: SparkSession, root: str, years=(2024, 2025), months=range(1, 13), scopes=DEFAULT_SCOPES) -> DataFrame:
