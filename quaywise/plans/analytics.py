@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quaywise.functions.text import collapse_ws, parse_minute_time, strip_ws
 from quaywise.operators import markup as M
 from quaywise.operators.classify import OTHER_OPERATOR, SCRAPER_LIST, STATE_OPERATOR, allow_list, categorize
+from quaywise.operators import calls as C
 from quaywise.plans import pages as P
 from quaywise.plans.crawl import listing_items
 from quaywise.plans.facts import pilotage_facts_frame
@@ -45,9 +46,9 @@ def approval_latency(spark: SparkSession, root: str) -> DataFrame:
 def current_calls(spark: SparkSession, root: str) -> DataFrame:
     """Per call's current page: title, schedule, attributes (narrow columns)."""
     pages = read_table(spark, root, "detail_pages")
-    df = P.extracted(P.parsed(pages)).drop("services")
+    df = C.extracted(P.parsed(pages)).drop("services")
     cols = df.select(
-        "page_id", "call_id", "port", "title", *P.header_cols(), *P.particulars_cols()[:3],
+        "page_id", "call_id", "port", "title", *C.header_cols(), *C.particulars_cols()[:3],
     )
     return P.restrict_to_current(cols, pages)
 
@@ -205,7 +206,7 @@ def distinct_vessels_approx(spark: SparkSession, root: str) -> DataFrame:
 def gt_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of gross tonnage per port."""
     pages = read_table(spark, root, "detail_pages")
-    df = M.with_key_values(P.parsed(pages), 0, "kv0").select("page_id", "call_id", "port", *P.particulars_cols())
+    df = M.with_key_values(P.parsed(pages), 0, "kv0").select("page_id", "call_id", "port", *C.particulars_cols())
     df = P.restrict_to_current(df, pages)
     gt = df.where(F.col("gt").rlike("^[0-9]+$")).select("port", F.col("gt").try_cast("long").alias("gt"))
     gt = gt.where(F.col("gt").isNotNull())

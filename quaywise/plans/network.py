@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quaywise.functions.ranking import global_row_number
 from quaywise.functions.text import collapse_ws
 from quaywise.operators.graph import connected_components, pagerank
+from quaywise.operators import calls as C
 from quaywise.plans import pages as P
 from quaywise.plans.analytics import route_pairs_frame
 from quaywise.sources.stored import read_table
@@ -38,12 +39,12 @@ def port_network_rank(spark: SparkSession, root: str) -> DataFrame:
 def vessel_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Vessel names grouped when their calls share an IMO number or call sign."""
     pages = read_table(spark, root, "detail_pages")
-    df = P.extracted(P.parsed(pages)).where(F.col("title").isNotNull())
+    df = C.extracted(P.parsed(pages)).where(F.col("title").isNotNull())
     _, vessel = P.M.split_title(F.col("title"))
     calls = df.select(
         "page_id", "call_id",
         F.upper(collapse_ws(vessel)).alias("name"),
-        *P.particulars_cols()[1:3],
+        *C.particulars_cols()[1:3],
     )
     calls = P.restrict_to_current(calls, pages).where(F.col("name") != "")
     links = calls.select("name", F.concat(F.lit("imo:"), "imo").alias("via")).where(F.col("imo") != "").unionByName(

@@ -17,23 +17,13 @@ from pyspark.sql import functions as F
 from quaywise.functions.ranking import global_row_number
 from quaywise.functions.text import part
 from quaywise.operators import markup as M
+from quaywise.operators.calls import legs_col, particulars_cols, work_order_cols
 from quaywise.session import run_dir, widen
 from quaywise.sources.sinks import write_csv
 from quaywise.sources.stored import accept_responses, current_fetch_ids, read_table
 
 PAGE_KEYS = ("page_id", "call_id", "port", "fetched_at")
 
-# Vessel particulars: output name, compound table-0 key, 0-based part index
-# after splitting the value on ' / '.
-PARTICULARS = (
-    ("flag", "Bendera / Call Sign / IMO", 0),
-    ("call_sign", "Bendera / Call Sign / IMO", 1),
-    ("imo", "Bendera / Call Sign / IMO", 2),
-    ("gt", "GT / DWT", 0),
-    ("dwt", "GT / DWT", 1),
-    ("max_draft", "Draft Depan / Belakang / Max", 2),
-    ("beam", "Panjang / Lebar", 1),
-)
 
 
 def parsed(pages: DataFrame) -> DataFrame:
@@ -82,29 +72,6 @@ def release_parsed() -> None:
     _PARSED.clear()
 
 
-def extracted(parsed_pages: DataFrame) -> DataFrame:
-    """Adds title, table-0 and table-1 entries (kv0, kv1) and service rows."""
-    df = parsed_pages.withColumn("title", M.title_col())
-    df = M.with_key_values(df, 0, "kv0")
-    df = M.with_key_values(df, 1, "kv1")
-    return df.withColumn("services", M.service_rows_col())
-
-
-def header_cols():
-    """Call header columns (call number to stopover) from an ``extracted`` frame."""
-    call_no, vessel = M.split_title(F.col("title"))
-    return [
-        call_no.alias("call_no"),
-        vessel.alias("vessel"),
-        M.schedule_field("kv1", "ETA").alias("eta"),
-        M.schedule_field("kv1", "ETD").alias("etd"),
-        F.coalesce(M.kv_lookup("kv0", "Nama Perusahaan"), F.lit("")).alias("company"),
-        part(M.kv_lookup("kv0", "GT / DWT"), " / ", 0).alias("gt"),
-        F.coalesce(M.kv_lookup("kv1", "Jenis Trayek"), F.lit("")).alias("route_type"),
-        F.coalesce(M.kv_lookup("kv1", "Singgah"), F.lit("")).alias("stopover"),
-    ]
-
-
 def restrict_to_current(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep rows that belong to each call's current page (a narrow semi-join)."""
     return rows.join(current_fetch_ids(pages).select("page_id"), "page_id", "left_semi")
@@ -199,10 +166,6 @@ def captain_names(spark: SparkSession, root: str) -> DataFrame:
     return p.select("page_id", M.clean_name(M.captain_raw_col()).alias("captain"))
 
 
-def particulars_cols(entries: str = "kv0"):
-    return [part(M.kv_lookup(entries, key), " / ", i).alias(name) for name, key, i in PARTICULARS]
-
-
 def vessel_particulars(spark: SparkSession, root: str) -> DataFrame:
     """Flag, call sign, IMO, GT, DWT, maximum draught and beam of each page."""
     df = M.with_key_values(parsed(_pages(spark, root)), 0, "kv0")
@@ -234,34 +197,6 @@ def first_service(spark: SparkSession, root: str) -> DataFrame:
     return df.select("page_id", *cols)
 
 
-def legs_col():
-    """Arrival leg, departure leg, then one leg per other-phase service."""
-    def leg(name_sql, s):
-        return (
-            f"named_struct('leg', {name_sql}, 'service', coalesce({s}.service, ''), "
-            f"'verifier', coalesce({s}.verifier, ''), 'product_no', coalesce({s}.product_no, ''), "
-            f"'berth', coalesce({s}.berth, ''), 'requested_at', coalesce({s}.requested_at, ''))"
-        )
-    arr = f"try_element_at({M.phase_filter('services', 'arrival')}, 1)"
-    dep = f"try_element_at({M.phase_filter('services', 'departure')}, 1)"
-    others = (
-        "filter(services, s -> NOT s.service IN ("
-        + ", ".join(f"'{v}'" for v in M.ARRIVAL_SERVICES + M.DEPARTURE_SERVICES)
-        + "))"
-    )
-    return F.expr(
-        f"concat(array({leg(repr('Kedatangan'), arr)}, {leg(repr('Keberangkatan'), dep)}), "
-        f"transform({others}, s -> {leg('s.service', 's')}))"
-    )
-
-
-def work_order_cols(prefix: str = "l."):
-    service = F.col(f"{prefix}service")
-    order_no = F.when(F.instr(service, "SPK") > 0, F.col(f"{prefix}product_no")).otherwise(F.lit(""))
-    order_time = F.when(order_no != "", F.col(f"{prefix}requested_at")).otherwise(F.lit(""))
-    return order_no.alias("order_no"), order_time.alias("order_time")
-
-
 def unpivot_legs(spark: SparkSession, root: str) -> DataFrame:
     """Each titled page's legs with their work-order fields."""
     df = parsed(_pages(spark, root)).withColumn("title", M.title_col()).where(F.col("title").isNotNull())

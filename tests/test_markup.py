@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from pagekit import GOLDEN, HEADER_ROW, SCHEDULE_TABLE, SHIP_TABLE, call_page, pages_frame, service_row
 from quaywise.operators import markup as M
 from quaywise.operators.dom import parse_page
+from quaywise.operators import calls as C
 from quaywise.plans import pages as P
 
 
 def _one(spark, html, *cols):
-    df = P.extracted(P.parsed(pages_frame(spark, [html])))
+    df = C.extracted(P.parsed(pages_frame(spark, [html])))
     return df.select(*cols).collect()[0]
 
 
@@ -20,26 +21,26 @@ def titles(spark, htmls):
 
 
 def test_golden_header(spark):
-    row = _one(spark, GOLDEN, *P.header_cols())
+    row = _one(spark, GOLDEN, *C.header_cols())
     assert tuple(row) == ("PKK.DN.IDJKT.1", "KM CONTOH - 2", "2025-01-05 08:00", "2025-01-07 08:00",
                           "PT CONTOH", "500", "Liner", "IDSUB")
 
 
 def test_golden_services_and_summaries(spark):
-    df = P.extracted(P.parsed(pages_frame(spark, [GOLDEN])))
+    df = C.extracted(P.parsed(pages_frame(spark, [GOLDEN])))
     rows = P.explode_services(df).orderBy("pos").collect()
     assert [r.service for r in rows] == ["PKK", "SPK PANDU", "SPB", "SPK TUNDA"]
     assert rows[0].verifier == "" and rows[3].berth == ""
     s = df.select(M.statuses_col("services", "arrival").alias("a"),
                   M.statuses_col("services", "departure").alias("d")).collect()[0]
     assert (s.a, s.d) == ("OK", "OK; WAIT")
-    legs = df.select(F.posexplode(P.legs_col()).alias("i", "l")).orderBy("i").collect()
+    legs = df.select(F.posexplode(C.legs_col()).alias("i", "l")).orderBy("i").collect()
     assert [r.l.leg for r in legs] == ["Kedatangan", "Keberangkatan", "SPK TUNDA"]
 
 
 def test_golden_particulars_and_captain(spark):
     df = M.with_key_values(P.parsed(pages_frame(spark, [GOLDEN])), 0, "kv0")
-    r = df.select(*P.particulars_cols(), M.clean_name(M.captain_raw_col()).alias("captain")).collect()[0]
+    r = df.select(*C.particulars_cols(), M.clean_name(M.captain_raw_col()).alias("captain")).collect()[0]
     assert (r.flag, r.call_sign, r.imo, r.gt, r.dwt, r.max_draft, r.beam) == ("ID", "YB01", "9000001", "500", "900", "5", "12")
     assert r.captain == "BUDI"
 
@@ -107,7 +108,7 @@ def test_compound_split_edges(spark):
 
 
 def _services(spark, html):
-    df = P.extracted(P.parsed(pages_frame(spark, [html])))
+    df = C.extracted(P.parsed(pages_frame(spark, [html])))
     return [(r.pos, r.service) for r in P.explode_services(df).orderBy("pos").collect()]
 
 
@@ -183,3 +184,20 @@ def test_page_facts_rules(spark, html, expected):
         assert r.leg == "Keberangkatan" and r.service == "SPK PANDU"
         assert r.order_no == r.product_no
         assert r.order_time == ("r" if r.order_no else "")
+
+
+def test_named_operators(spark):
+    from quaywise.operators import calls
+
+    df = P.parsed(pages_frame(spark, [GOLDEN]))
+    header = calls.call_header(df).collect()[0]
+    assert (header.call_no, header.gt, header.stopover) == ("PKK.DN.IDJKT.1", "500", "IDSUB")
+    legs = calls.unpivot_legs(df).orderBy("leg_pos").collect()
+    assert [(r.leg, r.order_no) for r in legs] == [("Kedatangan", ""), ("Keberangkatan", "P-7"), ("SPK TUNDA", "T-1")]
+    svc = calls.classify_phase(P.service_rows_of(df)).orderBy("pos")
+    assert [r.phase for r in svc.collect()] == ["arrival", "departure", "departure", "other"]
+    assert calls.filter_service(svc).count() == 1
+    both = calls.union_batches(svc, svc)
+    assert both.count() == 8
+    split = calls.split_compound(spark.createDataFrame([("a / b",)], "v string"), "v", ["x", None, "z"])
+    assert tuple(split.collect()[0]) == ("a / b", "a", "")
