@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest node count solved in a single task (a dense n x n float matrix).
-MAX_SINGLE_TASK_NODES = 4_000
+MAX_SINGLE_TASK_NODES = 1_000
 RANK_SCHEMA = T.StructType([T.StructField("node", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
@@ -43,9 +43,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.select("node").distinct().limit(MAX_SINGLE_TASK_NODES + 1).count()
     if n > MAX_SINGLE_TASK_NODES:
         return pagerank_distributed(nodes, edges, damping, tol, max_iter)
+    # At most n * n aggregated edges reach the single task.
+    weights = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     both = nodes.select(F.lit(0).alias("g"), "node", F.lit(None).cast("string").alias("dst"),
                         F.lit(None).cast("double").alias("w")).unionByName(
-        edges.select(F.lit(0).alias("g"), F.col("src").alias("node"), "dst", F.col("w").cast("double")))
+        weights.select(F.lit(0).alias("g"), F.col("src").alias("node"), "dst", "w"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         names = sorted(pdf.loc[pdf["dst"].isna(), "node"].unique())

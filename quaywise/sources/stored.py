@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaywise.functions.ranking import broadcast_if_small
 from quaywise.session import table_path
 
 LISTINGS_SCHEMA = T.StructType([
@@ -70,13 +71,14 @@ def default_months(as_of: _dt.date):
 def scan_listings(listings: DataFrame, port_sel: DataFrame, year: int, months, scopes=DEFAULT_SCOPES) -> DataFrame:
     """Stored listing fetches of the selected ports, year, months and scopes.
 
-    The port selection is a small dimension (bounded by the port table), so it
-    is broadcast; year, month and scope are plain predicates that reach the scan.
+    The port selection is a small dimension (bounded by the port table) and is
+    broadcast after its size is checked; year, month and scope are plain
+    predicates that reach the scan.
     """
     sel = listings.where(
         (F.col("year") == year) & F.col("month").isin(list(months)) & F.col("scope").isin(list(scopes))
     )
-    return sel.join(F.broadcast(port_sel.select("port").distinct()), "port", "left_semi")
+    return sel.join(broadcast_if_small(port_sel.select("port").distinct()), "port", "left_semi")
 
 
 def current_fetch_ids(pages: DataFrame) -> DataFrame:
