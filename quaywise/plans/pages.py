@@ -29,21 +29,24 @@ PAGE_KEYS = ("page_id", "call_id", "port", "fetched_at")
 def parsed(pages: DataFrame) -> DataFrame:
     """Accepted fetches, parsed: page keys plus the parsed arrays.
 
-    A plain scan of a stored page table is parsed once per session and kept
-    (memory, then local disk) for every job that reads the same files; the
-    lineage stays, so a lost executor's share is parsed again.
+    A plain scan of a stored page table of at most ``CACHE_MAX_BYTES`` is
+    parsed once per session and kept (memory, then local disk) for every job
+    that reads the same files; the lineage stays, so a lost executor's share is
+    parsed again. Larger tables are parsed map-side by each job, which needs no
+    shuffle and no cache space.
     """
     key = _scan_key(pages)
     if key is not None and key in _PARSED:
         return _PARSED[key]
     acc = accept_responses(pages).select(*PAGE_KEYS, "html")
     out = M.parse_pages(widen(acc))
-    if key is not None:
+    if key is not None and sum(size for _, _, size in key[1]) <= CACHE_MAX_BYTES:
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
         _PARSED[key] = out
     return out
 
 
+CACHE_MAX_BYTES = 8 << 30
 _PARSED = {}
 
 
