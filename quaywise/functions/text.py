@@ -63,6 +63,22 @@ def part(c: Column, sep: str, index: int) -> Column:
     return strip_ws(F.split_part(F.coalesce(c, F.lit("")), F.lit(sep), F.lit(index + 1)))
 
 
+MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
+
+
 def parse_minute_time(c: Column) -> Column:
-    """Timestamp of a ``yyyy-MM-dd HH:mm`` text, NULL when it does not parse."""
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm"))
+    """Wall-clock time (no time zone) of a ``yyyy-MM-dd HH:mm`` text, NULL when it does not parse.
+
+    The text is validated first and only then parsed, so differences between
+    two such times never depend on the session time zone.
+    """
+    fmt = F.lit(MINUTE_FORMAT)
+    return F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MINUTE", start, end)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("SECOND", start, end) / F.lit(3600.0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaywise.functions.text import collapse_ws, parse_minute_time, strip_ws
+from quaywise.functions.text import collapse_ws, hours_between, minutes_between, parse_minute_time, strip_ws
 from quaywise.operators import markup as M
 from quaywise.operators.classify import OTHER_OPERATOR, SCRAPER_LIST, STATE_OPERATOR, allow_list, categorize
 from quaywise.operators import calls as C
@@ -23,10 +23,6 @@ QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
 HLL_LG_K = 14  # relative standard error about 0.8 %
 
 
-def _minutes_between(start, end):
-    return ((F.unix_seconds(end) - F.unix_seconds(start)) / 60).cast("long")
-
-
 def _current_rows(spark: SparkSession, root: str) -> DataFrame:
     return P.current_service_rows(spark, root)
 
@@ -35,7 +31,7 @@ def approval_latency(spark: SparkSession, root: str) -> DataFrame:
     """Approval minutes per port and service on current pages."""
     rows = _current_rows(spark, root)
     req, app = parse_minute_time(F.col("requested_at")), parse_minute_time(F.col("approved_at"))
-    timed = rows.select("port", "service", _minutes_between(req, app).alias("minutes")).where(F.col("minutes").isNotNull())
+    timed = rows.select("port", "service", minutes_between(req, app).alias("minutes")).where(F.col("minutes").isNotNull())
     return timed.groupBy("port", "service").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("minutes").alias("mean_minutes"),
@@ -59,7 +55,7 @@ def port_stay_hours(spark: SparkSession, root: str) -> DataFrame:
     eta, etd = parse_minute_time(F.col("eta")), parse_minute_time(F.col("etd"))
     stays = calls.select(
         "port", F.year(eta).alias("year"), F.month(eta).alias("month"),
-        ((F.unix_seconds(etd) - F.unix_seconds(eta)) / 3600.0).alias("hours"),
+        hours_between(eta, etd).alias("hours"),
     ).where(F.col("hours").isNotNull())
     return stays.groupBy("port", "year", "month").agg(
         F.count(F.lit(1)).alias("n_calls"),
@@ -220,7 +216,7 @@ def approval_latency_quantiles_approx(spark: SparkSession, root: str) -> DataFra
     """Approximate median and 95th percentile of pilotage approval minutes per category."""
     rows = _orders_with_times(spark, root)
     req, app = parse_minute_time(F.col("requested_at")), parse_minute_time(F.col("approved_at"))
-    timed = rows.select("category", _minutes_between(req, app).alias("minutes")).where(F.col("minutes").isNotNull())
+    timed = rows.select("category", minutes_between(req, app).alias("minutes")).where(F.col("minutes").isNotNull())
     q = F.percentile_approx("minutes", [0.5, 0.95], QUANTILE_ACCURACY)
     return timed.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "category", "n", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes")
