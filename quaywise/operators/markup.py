@@ -171,7 +171,7 @@ def schedule_field(entries: str, token: str) -> Column:
 # ---------------------------------------------------------------- service rows
 
 
-def service_rows_col(marker_rows_only: bool = True) -> Column:
+def service_rows_col() -> Column:
     """array<struct<pos, 9 fields>> of a page's service log rows in page order."""
     fields = ", ".join(
         f"'{name}', coalesce(get(r.cells, {i}).text, '')" for i, name in enumerate(SERVICE_FIELDS)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.functions.ranking import global_row_number
-from quaywise.functions.text import part
 from quaywise.operators import markup as M
 from quaywise.operators.calls import legs_col, particulars_cols, work_order_cols
 from quaywise.session import run_dir, widen
