@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest node count solved in a single task (a dense n x n float matrix).
 MAX_SINGLE_TASK_NODES = 1_000
 RANK_SCHEMA = T.StructType([T.StructField("node", T.StringType()), T.StructField("score", T.DoubleType())])

@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LEAF = T.StructType([T.StructField("path", T.StringType()), T.StructField("value", T.StringType())])
 LEAVES = T.ArrayType(LEAF)
 
