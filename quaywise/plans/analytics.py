@@ -221,3 +221,36 @@ def approval_latency_quantiles_approx(spark: SparkSession, root: str) -> DataFra
     return timed.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "category", "n", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes")
     )
+
+
+def call_service_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each current page's service log in order, with minutes since the previous request.
+
+    The gap is computed inside each page's service array (no shuffle); it is
+    NULL for the first service and when either request time does not parse.
+    """
+    pages = read_table(spark, root, "detail_pages")
+    df = P.parsed(pages).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
+    df = df.select(
+        "page_id", "call_id", "port",
+        F.transform("s", lambda x, i: F.struct(
+            x["pos"].alias("pos"), x["service"].alias("service"), x["requested_at"].alias("requested_at"),
+            F.when(i > 0, minutes_between(parse_minute_time(F.get(F.col("s"), i - 1)["requested_at"]),
+                                          parse_minute_time(x["requested_at"]))).alias("minutes_since_previous"),
+        )).alias("t"),
+    )
+    rows = df.select("page_id", "call_id", "port", F.explode("t").alias("x")).select(
+        "page_id", "call_id", "port", F.col("x.pos").cast("int").alias("pos"), "x.service", "x.requested_at",
+        "x.minutes_since_previous",
+    )
+    return P.restrict_to_current(rows, pages).drop("page_id")
+
+
+def operator_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly state-operator share of pilotage facts per port, with the change from the port's previous month."""
+    monthly = pilotage_share_by_port_month(spark, root)
+    prev = Window.partitionBy("port").orderBy("year", "month")
+    return monthly.select(
+        "port", "year", "month", "total", "share",
+        (F.col("share") - F.lag("share").over(prev)).alias("share_change"),
+    )

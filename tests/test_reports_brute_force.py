@@ -110,3 +110,17 @@ def test_refetch_changes(spark, root):
                          len(rules.services(parse_page(c.html)[2])),
                          (c.fetched_at - f.fetched_at).total_seconds() / 86400))
     assert _rows(tuple(r) for r in crawl.refetch_changes(spark, root).collect()) == _rows(want)
+
+
+def test_call_service_timeline(spark, root, svc):
+    got = sorted((tuple(r) for r in analytics.call_service_timeline(spark, root).collect()), key=repr)
+    want = []
+    for cid, g in svc.groupby("call_id"):
+        g = g.sort_values("pos")
+        prev = None
+        for r in g.itertuples():
+            a, b = (_time(prev) if prev is not None else None), _time(r.requested_at)
+            gap = int((b - a).total_seconds() // 60) if a and b else None
+            want.append((cid, r.port, r.pos, r.service, r.requested_at, gap))
+            prev = r.requested_at
+    assert got == sorted(want, key=repr)
