@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaywise.session import shared_dir
+
 # Ship this module's functions to Python workers by value, so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,6 +74,7 @@ def pagerank_distributed(nodes: DataFrame, edges: DataFrame, damping: float = 0.
     Each round is checkpointed; the dangling mass and the change are the only
     values brought to the driver (one number each).
     """
+    shared_dir(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -103,6 +106,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
     connected. Labels propagate item -> via -> item as minimums until no label
     changes; every round is checkpointed so the lineage stays short.
     """
+    shared_dir(links.sparkSession)
     links = links.select("item", "via").distinct().checkpoint()
     labels = links.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
     for _ in range(max_iter):
