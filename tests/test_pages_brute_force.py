@@ -78,3 +78,21 @@ def test_status_summary_and_first_service(spark, root, parsed_pages):
         assert got[pid] == ("; ".join(r[4] for r in arr), "; ".join(r[4] for r in dep))
         pick = lambda rs: [rs[0][i] for i in (0, 1, 2, 3, 5, 6, 7, 8)] if rs else [""] * 8
         assert firsts[pid] == tuple(pick(arr) + pick(dep))
+
+
+def test_table_records(spark, root, parsed_pages):
+    got = sorted(tuple(r) for r in P.table_records(spark, root).collect())
+    want = sorted((pid, *rec) for pid, p in parsed_pages.items() for rec in rules.records(p[2][0] if p[2] else None))
+    assert got == want
+
+
+def test_key_union(spark, root, parsed_pages):
+    firsts, pages_with = {}, {}
+    for pid, p in sorted(parsed_pages.items()):
+        for k, _, pos in rules.entries(p[2][0] if p[2] else None):
+            firsts.setdefault(k, (pid, pos))
+            firsts[k] = min(firsts[k], (pid, pos))
+            pages_with.setdefault(k, set()).add(pid)
+    order = sorted(firsts, key=lambda k: firsts[k])
+    want = sorted((k, firsts[k][0], firsts[k][1], order.index(k) + 1, len(pages_with[k])) for k in firsts)
+    assert sorted(tuple(r) for r in P.key_union(spark, root).collect()) == want
