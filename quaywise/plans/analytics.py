@@ -254,3 +254,30 @@ def operator_share_trend(spark: SparkSession, root: str) -> DataFrame:
         "port", "year", "month", "total", "share",
         (F.col("share") - F.lag("share").over(prev)).alias("share_change"),
     )
+
+
+def service_wait_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Per port and pair of consecutive services on current pages, how long the next request waits.
+
+    Pairs are formed inside each page's service array (no shuffle); pairs
+    whose request times do not both parse are left out. The median is
+    approximate (rank error at most n / 10,000).
+    """
+    pages = read_table(spark, root, "detail_pages")
+    df = P.parsed(pages).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
+    pairs = F.filter(
+        F.transform("s", lambda x, i: F.struct(
+            F.get(F.col("s"), i - 1)["service"].alias("from_service"),
+            x["service"].alias("to_service"),
+            minutes_between(parse_minute_time(F.get(F.col("s"), i - 1)["requested_at"]),
+                            parse_minute_time(x["requested_at"])).alias("minutes"),
+        )),
+        lambda p: p["from_service"].isNotNull() & p["minutes"].isNotNull(),
+    )
+    rows = df.select("page_id", "port", F.explode(pairs).alias("p")).select("page_id", "port", "p.*")
+    rows = P.restrict_to_current(rows, pages)
+    return rows.groupBy("port", "from_service", "to_service").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.percentile_approx("minutes", 0.5, QUANTILE_ACCURACY).alias("p50_minutes"),
+    )

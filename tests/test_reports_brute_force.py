@@ -124,3 +124,18 @@ def test_call_service_timeline(spark, root, svc):
             want.append((cid, r.port, r.pos, r.service, r.requested_at, gap))
             prev = r.requested_at
     assert got == sorted(want, key=repr)
+
+
+def test_service_wait_by_port(spark, root, svc):
+    got = {(r.port, r.from_service, r.to_service): (r.n, round(r.mean_minutes, 6))
+           for r in analytics.service_wait_by_port(spark, root).collect()}
+    pairs = {}
+    for cid, g in svc.groupby("call_id"):
+        g = g.sort_values("pos")
+        rows = list(g.itertuples())
+        for a, b in zip(rows, rows[1:]):
+            ta, tb = _time(a.requested_at), _time(b.requested_at)
+            if ta and tb:
+                pairs.setdefault((b.port, a.service, b.service), []).append(int((tb - ta).total_seconds() // 60))
+    want = {k: (len(v), round(sum(v) / len(v), 6)) for k, v in pairs.items()}
+    assert got == want
