@@ -1,0 +1 @@
+"""Column helpers: Python-compatible stripping, NA tokens, text times, global ranking."""

@@ -1,0 +1 @@
+"""Operators: the HTML parse step, extraction expressions, classification, nested objects, graphs."""

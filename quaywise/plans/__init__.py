@@ -1,0 +1 @@
+"""Jobs over the stored tables, each a function of (spark, folder)."""

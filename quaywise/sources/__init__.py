@@ -1,0 +1 @@
+"""Stored tables: schemas, scans, response acceptance and writers."""
