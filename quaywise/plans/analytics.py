@@ -281,3 +281,22 @@ def service_wait_by_port(spark: SparkSession, root: str) -> DataFrame:
         F.avg("minutes").alias("mean_minutes"),
         F.percentile_approx("minutes", 0.5, QUANTILE_ACCURACY).alias("p50_minutes"),
     )
+
+
+def verifier_workload_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Pilotage orders per exact verifier and request month on current pages, with approval times.
+
+    Month is NULL when the request time does not parse; the mean covers
+    orders whose request and approval times both parse.
+    """
+    rows = _orders_with_times(spark, root)
+    req, app = parse_minute_time(F.col("requested_at")), parse_minute_time(F.col("approved_at"))
+    rows = rows.select(
+        "verifier", "category", "call_id", F.year(req).alias("year"), F.month(req).alias("month"),
+        minutes_between(req, app).alias("minutes"),
+    )
+    return rows.groupBy("verifier", "year", "month", "category").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_distinct("call_id").alias("n_calls"),
+        F.avg("minutes").alias("mean_approval_minutes"),
+    )

@@ -139,3 +139,21 @@ def test_service_wait_by_port(spark, root, svc):
                 pairs.setdefault((b.port, a.service, b.service), []).append(int((tb - ta).total_seconds() // 60))
     want = {k: (len(v), round(sum(v) / len(v), 6)) for k, v in pairs.items()}
     assert got == want
+
+
+def test_verifier_workload_by_month(spark, root, svc):
+    lists = pd.read_parquet(os.path.join(root, "verifier_lists.parquet"))
+    allowed = set(lists[lists.list_name == "scraper"].verifier)
+    groups = {}
+    for r in svc[svc.service == "SPK PANDU"].itertuples():
+        a, b = _time(r.requested_at), _time(r.approved_at)
+        key = (r.verifier, a.year if a else None, a.month if a else None,
+               "PELINDO" if r.verifier in allowed else "NON PELINDO")
+        g = groups.setdefault(key, [0, set(), []])
+        g[0] += 1
+        g[1].add(r.call_id)
+        if a and b:
+            g[2].append(int((b - a).total_seconds() // 60))
+    want = [(*k, n, len(c), (sum(m) / len(m)) if m else None) for k, (n, c, m) in groups.items()]
+    got = [tuple(r) for r in analytics.verifier_workload_by_month(spark, root).collect()]
+    assert _rows(got) == _rows(want)
