@@ -10,11 +10,10 @@ comes first. Two texts agree in a register with the probability of their
 similarity. A text's processes end early, once all registers hold earlier points.
 
 Candidates. Texts that agree in all registers of a band share a bucket. A bucket is
-not expanded into pairs: its members are compared with one of them, the pivot, which
-mostly shows that all belong together. Where it doesn't, the pivot leaves and a few
-others, first those of the smallest classes, are compared with all members of other
-classes, until a bucket has only one class left. So every pair in a bucket is either
-compared or known to be linked.
+not expanded into pairs: its members are compared with the one that has most
+companions, the pivot, which mostly shows that all belong together. Where a bucket
+still holds several classes after that, an exact search by rare shingles finds what
+links them.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywise.llm import frames
@@ -35,8 +34,8 @@ BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
 #: Shingles that a task hashes together, and word hashes that it remembers.
 AT_ONCE, REMEMBERED = 100_000, 500_000
-#: Pivots of a bucket that are compared at once after the first.
-MORE_PIVOTS = 32
+#: Distance up to which texts are near duplicates.
+REACH = 1 - SIMILAR + 1e-9
 #: Bits of the filter that tells tasks which texts to read again; false hits only cost time.
 FILTER_BITS = 1 << 26
 #: Spark's bitmap functions count from 1 and cut bitmaps into pages of this size, numbered from 1.
@@ -148,14 +147,16 @@ def _shingled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return frames.saved(rows.dropDuplicates(["node"]).join(wanted, "node", "left_semi"), "shingles")
 
 
+def weighted(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Stored shingles and weights; no weights means 1 each."""
+    found, at = np.unique(np.frombuffer(shingles, dtype=np.uint32), return_index=True)
+    return found, np.frombuffer(weights, dtype=np.uint32)[at] if weights else np.ones(len(found), dtype=np.uint32)
+
+
 def _compared(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
     """Add the distance (1 - similarity) to pairs of node and pivot, stored."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def weighted(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
-            found, at = np.unique(np.frombuffer(shingles, dtype=np.uint32), return_index=True)
-            return found, np.frombuffer(weights, dtype=np.uint32)[at] if weights else np.ones(len(found), dtype=np.uint32)
-
         for rows in batches:
             far = [1 - similarity(*weighted(r.s, r.w), *weighted(r.s2, r.w2)) for r in rows.itertuples()]
             yield pd.DataFrame({"node": rows["node"], "pivot": rows["pivot"], "far": far})
@@ -170,26 +171,56 @@ def classes(texts: DataFrame) -> DataFrame:
 
     Texts are in one class if a chain of near duplicates links them.
     """
-    signed = _bands(texts)
-    members = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = frames.saved(members.join(shared, "bucket").withColumn("label", F.col("node")), "buckets")
+    members = _bands(texts).select("node", F.explode("bands").alias("bucket"))
+    members = frames.saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"), "buckets")
     hashed = _shingled(texts, members.select("node").distinct())
-    links, labels, pivots = None, members.select("node", "label").limit(0), 1
-    while not members.isEmpty():
-        sizes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        turn = F.pmod(F.xxhash64("node"), F.lit(pivots))
-        chosen = members.join(sizes, ["bucket", "label"]).groupBy("bucket", turn.alias("turn")).agg(F.min(F.struct("n", "node", "label")).alias("p"))
-        chosen = frames.saved(chosen.select("bucket", F.col("p.node").alias("pivot"), F.col("p.label").alias("other")), "pivots")
-        pairs = members.join(chosen, "bucket").where("label != other").select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot"))
-        new = _compared(pairs.distinct(), hashed).where(F.col("far") <= 1 - SIMILAR + 1e-9).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.union(new)
-        labels = frames.saved(components(links), "classes")
-        rest = members.drop("label").join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        rest = frames.saved(rest.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label")), "buckets")
-        open_ones = rest.groupBy("bucket").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 != l2").select("bucket")
-        members, pivots = frames.saved(rest.join(open_ones, "bucket"), "buckets"), MORE_PIVOTS
-    return labels
+    # The more companions a text has in its buckets, the more texts are near it: an original, rather than an altered copy.
+    members = members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    members = frames.saved(members.join(pivots, "bucket"), "buckets")
+    distances = _compared(members.where("node != pivot").select("node", "pivot").distinct(), hashed)
+    links = _near(distances)
+    members = _unsettled(members.select("bucket", "node"), links)
+    rest = _sharing_rare_shingles(members.select("node", "label").distinct(), hashed)
+    return frames.saved(components(links.union(_near(_compared(rest, hashed)))), "classes")
+
+
+def _sharing_rare_shingles(texts: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Pairs among these texts that can be similar without being in one class yet: none that is similar is left out.
+
+    Similar texts share at least 0.8 of either's weight. So, going from the rarest shingle to the commonest, both meet
+    their first shared one before passing 0.2 of their weight.
+    """
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for r in rows.itertuples():
+                found, n = weighted(r.shingles, r.weights)
+                yield pd.DataFrame({"node": [r.node] * len(found), "label": [r.label] * len(found), "shingle": found.astype(np.int64), "share": n / n.sum()})
+
+    own = frames.saved(texts.join(hashed, "node").mapInPandas(spread, "node binary, label binary, shingle bigint, share double"), "rare-shingles")
+    often = own.groupBy("shingle").agg(F.count("*").alias("n"))
+    before = F.sum("share").over(Window.partitionBy("node").orderBy("n", "shingle")) - F.col("share")
+    rare = own.join(often.where("n > 1"), "shingle", "left").withColumn("n", F.coalesce("n", F.lit(1))).withColumn("before", before)
+    rare = frames.saved(rare.where((F.col("before") <= REACH) & (F.col("n") > 1)).select("node", "label", "shingle"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    return _pairs(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") < F.col("b.label"))), F.col("a.node"), F.col("b.node"))
+
+
+def _pairs(df: DataFrame, a: F.Column, b: F.Column) -> DataFrame:
+    return df.select(F.least(a, b).alias("node"), F.greatest(a, b).alias("pivot")).distinct()
+
+
+def _near(distances: DataFrame) -> DataFrame:
+    return distances.where(F.col("far") <= REACH).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several classes, with their labels."""
+    labels = frames.saved(components(links), "classes")
+    labelled = frames.saved(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "buckets")
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 != l2").select("bucket")
+    return frames.saved(labelled.join(several, "bucket"), "buckets")
 
 
 def with_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -10,12 +10,12 @@ follow another if merging the two side by side leaves both whole.
 from __future__ import annotations
 
 import base64
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from quaywise.llm import frames
 from quaywise.llm.merges import PIECES, merge
 
-#: Encoded pieces, and verdicts on token pairs, that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Encoded pieces, and half the verdicts on token pairs, that a worker remembers before it starts anew.
+REMEMBERED = 300_000
 
 
 class PrefixEncoder(dict):
@@ -32,38 +32,41 @@ class PrefixEncoder(dict):
 
     def __init__(self, rank_file: bytes):
         super().__init__()
-        lines = map(bytes.split, rank_file.splitlines())
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {i: token for token, i in self.ids.items()}
+        self.tokens = token_bytes(rank_file)
+        self.ids = {token: i for i, token in self.tokens.items()}
         self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
         #: Tokens by themselves: those whose own bytes merge into them.
         self.whole = {t: i for t, i in self.ids.items() if len(merge(t, self.rank)) == 1}
         self.longest = max(map(len, self.ids), default=0)
-        self.beside: dict[tuple[int, int], bool] = {}
+        #: Whether the token in the upper bits can directly be followed by the one in the lower bits.
+        self.beside: dict[int, bool] = {}
 
     def rank(self, left: bytes, right: bytes) -> int | None:
         return self.ids.get(left + right)
 
-    def fits(self, left: int, right: int) -> bool:
-        """Whether the second token can directly follow the first in an encoding."""
-        key = left, right
-        known = self.beside.get(key)
-        if known is None:
-            if len(self.beside) > 2 * REMEMBERED:
-                self.beside.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.beside[key] = merge(a + b, self.rank) == [a, b]
+    def fits(self, both: int) -> bool:
+        """Whether two tokens can stand side by side in an encoding: merged together, they stay as they are."""
+        if len(self.beside) > 2 * REMEMBERED:
+            self.beside.clear()
+        a, b = self.tokens[both >> 32], self.tokens[both & 0xFFFFFFFF]
+        self.beside[both] = known = merge(a + b, self.rank) == [a, b]
         return known
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Fill in the last token of every prefix of ``piece`` beyond those that ``last`` covers."""
-        whole, longest = self.whole, self.longest
+        whole, beside, longest = self.whole.get, self.beside.get, self.longest
         for stop in range(len(last) + 1, len(piece) + 1):
-            for start in range(max(0, stop - longest), stop):
-                token = whole.get(piece[start:stop])
-                if token is not None and (not start or self.fits(last[start - 1], token)):
-                    last.append(token)
-                    break
+            for start in range(stop - longest if stop > longest else 0, stop):
+                token = whole(piece[start:stop])
+                if token is None:
+                    continue
+                if start:
+                    both = last[start - 1] << 32 | token
+                    fits = beside(both)
+                    if not (self.fits(both) if fits is None else fits):
+                        continue
+                last.append(token)
+                break
             else:
                 raise ValueError("the vocabulary lacks single bytes")
         return last
@@ -91,10 +94,6 @@ class PrefixEncoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
-    def decode(self, packed: bytes) -> bytes:
-        ids = memoryview(packed).cast("I") if array("I").itemsize == 4 else array("L", packed)
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class EditableText:
     """An encoded text that can grow or change; only pieces that the change can reach are encoded again."""
@@ -140,6 +139,15 @@ def prefix_encoder(rank_file: bytes) -> PrefixEncoder:
     return PrefixEncoder(rank_file)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+def decoded(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+
+
 def with_token_ids(df: DataFrame, rank_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids as binary: little-endian unsigned 32-bit integers.
 
@@ -165,9 +173,9 @@ def with_decoded(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = prefix_encoder(content.value)
+        tokens = token_bytes(content.value)
         for packed in batches:
-            yield pd.Series([encoder.decode(p) if p else b"" for p in packed], dtype="object")
+            yield pd.Series([decoded(p, tokens) if p else b"" for p in packed], dtype="object")
 
     added = df.withColumn(tmp := frames.spare(df, "_decoded"), decode(F.col(frames.quoted(ids))))
     return frames.replaced(added, out).withColumnRenamed(tmp, out)
