@@ -4,75 +4,29 @@ from __future__ import annotations
 
 import sys
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quaywise.session import shared_dir
+from quaywise.session import run_dir, shared_dir
 
 # Ship this module's functions to Python workers by value, so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest node count solved in a single task (a dense n x n float matrix).
-MAX_SINGLE_TASK_NODES = 1_000
-RANK_SCHEMA = T.StructType([T.StructField("node", T.StringType()), T.StructField("score", T.DoubleType())])
+# Rounds of power iteration between two written states.
+ROUNDS_PER_WRITE = 12
 
 
-def _solve_dense(nodes, src, dst, w, damping, tol, max_iter):
-    index = {n: i for i, n in enumerate(nodes)}
-    n = len(nodes)
-    m = np.zeros((n, n))
-    for s, d, x in zip(src, dst, w):
-        m[index[d], index[s]] += x
-    out = m.sum(axis=0)
-    dangling = out == 0
-    m[:, ~dangling] /= out[~dangling]
-    score = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        new = (1 - damping) / n + damping * (m @ score + score[dangling].sum() / n)
-        done = np.abs(new - score).sum() < tol
-        score = new
-        if done:
-            break
-    return score / score.sum()
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """Weighted PageRank: (node, score), scores summing to 1.
 
     ``nodes`` has a ``node`` column, ``edges`` has ``src``, ``dst`` and ``w``
     (parallel edges add up). Mass of nodes without out-edges is spread evenly.
-    A graph whose node count is checked to be small is solved in one task; a
-    larger one runs distributed power iteration.
-    """
-    n = nodes.select("node").distinct().limit(MAX_SINGLE_TASK_NODES + 1).count()
-    if n > MAX_SINGLE_TASK_NODES:
-        return pagerank_distributed(nodes, edges, damping, tol, max_iter)
-    # At most n * n aggregated edges reach the single task.
-    weights = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
-    both = nodes.select(F.lit(0).alias("g"), "node", F.lit(None).cast("string").alias("dst"),
-                        F.lit(None).cast("double").alias("w")).unionByName(
-        weights.select(F.lit(0).alias("g"), F.col("src").alias("node"), "dst", "w"))
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = sorted(pdf.loc[pdf["dst"].isna(), "node"].unique())
-        e = pdf[pdf["dst"].notna()]
-        score = _solve_dense(names, e["node"], e["dst"], e["w"], damping, tol, max_iter)
-        return pd.DataFrame({"node": names, "score": score})
-
-    return both.groupBy("g").applyInPandas(solve, RANK_SCHEMA)
-
-
-def pagerank_distributed(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                         max_iter: int = 1000) -> DataFrame:
-    """Power iteration with joins, for graphs too large for one task.
-
-    Each round is checkpointed; the dangling mass and the change are the only
-    values brought to the driver (one number each).
+    Power iteration as joins, until the scores of two written states differ by
+    less than ``tol`` in all; each round shrinks that by the damping factor, so
+    the number of rounds does not depend on the graph. Only the change and the
+    number of nodes reach the driver.
     """
     shared_dir(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
@@ -80,43 +34,58 @@ def pagerank_distributed(nodes: DataFrame, edges: DataFrame, damping: float = 0.
     weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    sinks = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iter):
-        dmass = ranks.join(sinks, "node", "left_semi").agg(F.sum("score")).collect()[0][0] or 0.0
-        contrib = ranks.join(links, ranks["node"] == links["src"]).groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("c")
-        )
-        new = ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
-            "node",
-            ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dmass / n))).alias("score"),
-            F.col("score").alias("old"),
-        ).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
-        ranks = new.select("node", "score")
-        if delta < tol:
-            break
-    return ranks
-
-
-def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
+    # Spreading the mass of sinks evenly scales all scores alike, so it is left out here and made up for at the end.
+    start = nodes.withColumn("score", F.lit(1.0 / max(n, 1)))
+    ranks = start.checkpoint()
+    while True:
+        new = ranks
+        for _ in range(ROUNDS_PER_WRITE):
+            sent = new.join(links, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), (damping * F.col("score") * F.col("p")).alias("score"))
+            new = start.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
+        new = new.checkpoint()
+        delta, total = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score")).first()
+        ranks = new
+        if not total or delta / total < tol:
+            return ranks.withColumn("score", F.col("score") / F.lit(total))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges`` (a, b), with label the smallest node of its component.
+
+    Large-star and small-star steps alternate: every node hands its larger
+    (then its smaller) neighbours to the smallest one it knows. Paths shrink by
+    a factor each time, so that chains of any length need few rounds; the loop
+    ends when a round changes nothing. Every round is written to the shared
+    folder, and only its number of edges and their hash reach the driver.
+    """
+    spark = edges.sparkSession
+    nodes = run_dir(spark, "components")
+    edges.select("a").union(edges.select("b")).where("a is not null").distinct().write.parquet(nodes)
+    pairs = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before, state = None, (0, 0)
+    while state != before:
+        both = pairs.union(pairs.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        path = run_dir(spark, "components")
+        small.union(smallest.select("a", F.col("m").alias("b"))).distinct().write.parquet(path)
+        pairs = spark.read.schema(pairs.schema).parquet(path)
+        count, mark = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        before, state = state, (count, mark)
+    roots = pairs.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    nodes = spark.read.parquet(nodes).select(F.col("a").alias("node"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """(item, label) with label the smallest item of its component.
 
     ``links`` holds (item, via) pairs; items sharing a ``via`` value are
-    connected. Labels propagate item -> via -> item as minimums until no label
-    changes; every round is checkpointed so the lineage stays short.
+    connected. Each ``via`` ties its items to the smallest of them.
     """
-    shared_dir(links.sparkSession)
-    links = links.select("item", "via").distinct().checkpoint()
-    labels = links.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_iter):
-        via_min = links.join(labels, "item").groupBy("via").agg(F.min("label").alias("vl"))
-        item_min = links.join(via_min, "via").groupBy("item").agg(F.min("vl").alias("nl"))
-        new = labels.join(item_min, "item", "left").select(
-            "item", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("item", "label")
-        if changed == 0:
-            break
-    return labels
+    links = links.select("item", "via").distinct()
+    first = links.groupBy("via").agg(F.min("item").alias("b"))
+    found = components(links.join(first, "via").select(F.col("item").alias("a"), "b"))
+    return found.select(F.col("node").alias("item"), "label")

@@ -2,7 +2,7 @@
 
 import random
 
-from quaywise.operators.graph import _solve_dense, connected_components, pagerank, pagerank_distributed
+from quaywise.operators.graph import components, connected_components, pagerank
 
 
 def _components(links):
@@ -39,20 +39,24 @@ def test_connected_components_match_union_find(spark):
     assert got == _components(links)
 
 
-def test_pagerank_single_task_and_distributed_agree(spark):
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = [(f"C{i:04d}", f"C{i + 1:04d}") for i in range(300)]
+    star = [("S0", f"T{i}") for i in range(50)]
+    got = components(spark.createDataFrame(chain + star + [("X", "X")], "a string, b string")).collect()
+    assert {r.label for r in got if r.node.startswith("C")} == {"C0000"}
+    assert {r.label for r in got if r.node[0] in "ST"} == {"S0"}
+    assert len(got) == 301 + 51 + 1
+
+
+def test_pagerank_matches_dense_power_iteration(spark):
     nodes = [f"P{i}" for i in range(12)]
     rng = random.Random(3)
     edges = [(rng.choice(nodes[:9]), rng.choice(nodes), float(rng.randint(1, 5))) for _ in range(30)]
-    edges = [e for e in edges if e[0] != e[1]]
+    out = {u: sum(w for s, _, w in edges if s == u) for u in nodes}
+    want = dict.fromkeys(nodes, 1 / 12)
+    for _ in range(400):
+        loose = sum(want[u] for u in nodes if not out[u])
+        want = {v: 0.5 / 12 + 0.5 * (loose / 12 + sum(want[s] * w / out[s] for s, d, w in edges if d == v)) for v in nodes}
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
-    edf = spark.createDataFrame(edges, "src string, dst string, w double")
-    # A lower damping factor makes the distributed iteration converge in few rounds.
-    one = {r.node: r.score for r in pagerank(ndf, edf, damping=0.5).collect()}
-    many = {r.node: r.score for r in pagerank_distributed(ndf, edf, damping=0.5, tol=1e-11).collect()}
-    assert abs(sum(one.values()) - 1) < 1e-9
-    assert all(abs(one[n] - many[n]) < 1e-9 for n in nodes)
-
-
-def test_dense_solver_on_a_cycle():
-    score = _solve_dense(["a", "b", "c"], ["a", "b", "c"], ["b", "c", "a"], [1, 1, 1], 0.85, 1e-14, 1000)
-    assert all(abs(s - 1 / 3) < 1e-12 for s in score)
+    got = {r.node: r.score for r in pagerank(ndf, spark.createDataFrame(edges, "src string, dst string, w double"), damping=0.5).collect()}
+    assert all(abs(got[n] - want[n]) < 1e-8 for n in nodes)
