@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaywise.session import shared_dir
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -23,10 +25,12 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFram
 
     Rows are range-partitioned by the order, numbered within each partition,
     and shifted by the counts of the partitions before them; only one count per
-    partition is shared, never the rows.
+    partition is shared, never the rows. The partitioned rows are checkpointed,
+    so that numbers and counts come from the same partitions.
     """
+    shared_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    parts = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    parts = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = counts.withColumn(

@@ -35,18 +35,23 @@ def parse_lenient(text):
     if text is None:
         return {}
     s = text.strip()
-    try:
-        return json.loads(s)
-    except ValueError:
-        pass
-    try:
-        return json.loads(s.replace("''", '"').replace("'", '"'))
-    except ValueError:
-        pass
-    try:
-        return ast.literal_eval(s)
-    except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
-        return {}
+    for parse in (_strict, lambda t: _strict(t.replace("''", '"').replace("'", '"')), ast.literal_eval):
+        try:
+            value = parse(s)
+            repr(value).encode("utf-8")  # deep nesting and lone surrogates fail here
+            json.dumps(value, ensure_ascii=False, default=str).encode("utf-8")
+            return value
+        except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
+            continue
+    return {}
+
+
+def _strict(text):
+    """JSON without the constants NaN and Infinity, which Python would accept."""
+    def refuse(name):
+        raise ValueError(name)
+
+    return json.loads(text, parse_constant=refuse)
 
 
 def _leaf_text(value):

@@ -46,8 +46,23 @@ LISTING_IDS_COLUMNS = ("fetch_id", "port", "year", "month", "scope", "page_no",
 
 
 def _data_items(body: Column) -> Column:
-    """The ``data`` array of a JSON-object body, NULL for anything else."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+    """The ``data`` array of a JSON-object body, NULL for anything else.
+
+    The parser ignores text after a value; inside brackets such text is an
+    error or a second element.
+    """
+    values = F.try_variant_get(_bracketed(body), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.try_variant_get(F.get(values, F.lit(0)), "$.data", "array<variant>"))
+
+
+def _bracketed(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+
+def _accept_repeated_keys(listings: DataFrame) -> DataFrame:
+    """JSON objects may repeat a key (the last value counts), which Spark otherwise rejects."""
+    listings.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return listings
 
 
 def _string_member(item: Column, name: str) -> Column:
@@ -62,7 +77,7 @@ def listing_items(listings: DataFrame) -> DataFrame:
     call_id and vessel are NULL when the element lacks a string ``nomor_pkk``
     or ``nama_kapal``; such elements still hold their position.
     """
-    ok = listings.where(F.col("status") == 200).select(*LISTING_KEYS, _data_items(F.col("body")).alias("items"))
+    ok = _accept_repeated_keys(listings).where(F.col("status") == 200).select(*LISTING_KEYS, _data_items(F.col("body")).alias("items"))
     return ok.select(*LISTING_KEYS, F.posexplode("items").alias("item_pos", "item")).select(
         *LISTING_KEYS,
         F.col("item_pos").cast("int"),
@@ -79,10 +94,10 @@ def listed_ids(listings: DataFrame) -> DataFrame:
 
 def quarantined_listings(listings: DataFrame) -> DataFrame:
     """Status-200 fetches whose body is not an object with a ``data`` array."""
-    return listings.where((F.col("status") == 200) & _data_items(F.col("body")).isNull()).withColumn(
+    return _accept_repeated_keys(listings).where((F.col("status") == 200) & _data_items(F.col("body")).isNull()).withColumn(
         "reason",
         F.when(F.col("body").isNull() | (F.col("body") == ""), "empty body")
-        .when(F.try_parse_json("body").isNull(), "not JSON")
+        .when(_bracketed(F.col("body")).isNull(), "not JSON")
         .otherwise("no data array"),
     )
 
@@ -127,7 +142,7 @@ def listing_ids(spark: SparkSession, root: str) -> DataFrame:
     ids_path, quarantine_path = posixpath.join(out, "ids"), posixpath.join(out, "quarantine")
     listings = read_table(spark, root, "listings")
     ingest_listing_ids(listings, ids_path, quarantine_path)
-    return listed_ids(listings)
+    return read_listing_ids(spark, ids_path)
 
 
 def listing_coverage(spark: SparkSession, root: str, years=(2024, 2025), months=range(1, 13), scopes=DEFAULT_SCOPES) -> DataFrame:

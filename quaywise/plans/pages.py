@@ -281,35 +281,28 @@ def key_union(spark: SparkSession, root: str) -> DataFrame:
     return key_union_of(attributes(parsed(_pages(spark, root)), 0))
 
 
-MAX_RECORD_KEYS = 10_000
-
-
-def write_records_of(records: DataFrame, json_path: str, csv_path: str, max_keys: int = MAX_RECORD_KEYS) -> DataFrame:
+def write_records_of(records: DataFrame, json_path: str, csv_path: str) -> DataFrame:
     """Write records as JSON Lines (absent keys omitted) and as CSV over the key union.
 
-    Only the distinct key names reach the driver, at most ``max_keys`` of them,
-    ordered by first appearance (page, row, position). Each record is one row
-    holding a map, so the CSV columns are map lookups with no pivot shuffle.
+    The CSV has a column per distinct key, in order of first appearance (page,
+    row, position); only these names reach the driver. Each record is one row
+    holding a map, read back from the JSON's source for the CSV, so the columns
+    are map lookups with no pivot shuffle.
     """
-    order = key_union_of(records.select("page_id", F.col("field").alias("attr_key"),
-                                        (F.col("row_pos") * F.lit(1 << 20) + F.col("field_pos")).alias("attr_pos")))
-    keys = [r.attr_key for r in order.orderBy("rank").limit(max_keys + 1).collect()]
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct record keys; pass a fixed key layout instead")
-    per_record = records.groupBy("page_id", "row_pos").agg(
-        F.array_sort(F.collect_list(F.struct("field_pos", "field", "value"))).alias("entries")
-    )
-    per_record = per_record.select(
-        "page_id", "row_pos",
-        F.map_from_entries(F.expr("transform(entries, e -> struct(e.field, e.value))")).alias("record"),
-    ).persist()
-    try:
-        per_record.select("page_id", "row_pos", F.to_json("record").alias("record")).write.mode("overwrite").json(json_path)
-        csv_cols = [F.try_element_at("record", F.lit(k)).alias(k) for k in keys]
-        write_csv(per_record.select(*csv_cols), csv_path)
-    finally:
-        per_record.unpersist()
-    return per_record.select("page_id", "row_pos", F.to_json("record").alias("record"))
+    spark = records.sparkSession
+    entries = F.array_sort(F.collect_list(F.struct("field_pos", "field", "value")))
+    rows = records.groupBy("page_id", "row_pos").agg(entries.alias("entries"))
+    stored = run_dir(spark, "record_maps")
+    rows.select(
+        "page_id", "row_pos", F.map_from_entries(F.expr("transform(entries, e -> struct(e.field, e.value))")).alias("record"), "entries"
+    ).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    rows.select("page_id", "row_pos", "record").write.mode("overwrite").json(json_path)
+    first = rows.select("page_id", "row_pos", F.explode("entries").alias("e")).groupBy("e.field").agg(
+        F.min(F.struct("page_id", "row_pos", "e.field_pos")).alias("first"))
+    keys = [r.field for r in first.orderBy("first").collect()]
+    write_csv(rows.select(*[F.try_element_at("record", F.lit(k)).alias(k) for k in keys]), csv_path)
+    return rows.select("page_id", "row_pos", F.to_json("record").alias("record"))
 
 
 def write_records(spark: SparkSession, root: str) -> DataFrame:

@@ -1,63 +1,59 @@
-"""Pilotage facts against a plain-Python computation over the odd tables."""
+"""Page and fact jobs against the field values that the pages were rendered from."""
 
 import json
-import os
 
-import pandas as pd
+import pytest
+from rendered_calls import DEPARTURE, FIELDS, VERIFIERS, build
 
-import rules
-from quaywise.operators.dom import parse_page
+from quaywise.operators.classify import allow_list
 from quaywise.plans import facts
+from quaywise.plans import pages as P
+from quaywise.sources.stored import read_table
 
 
-def _listed(listings):
+@pytest.fixture(scope="module")
+def world(tmp_path_factory):
+    return build(tmp_path_factory.mktemp("crawl"))
+
+
+def expected_facts(world):
     out = []
-    for r in listings[listings.status == 200].itertuples():
-        try:
-            body = json.loads(r.body) if isinstance(r.body, str) else None
-        except ValueError:
-            continue
-        if not isinstance(body, dict) or not isinstance(body.get("data"), list):
-            continue
-        for item in body["data"]:
-            cid = item.get("nomor_pkk") if isinstance(item, dict) else None
-            if isinstance(cid, str) and cid:
-                out.append((cid, r.port, int(r.year), int(r.month), r.scope))
-    return out
-
-
-def _page_fact(html):
-    texts, headings, tables, _, _ = parse_page(html)
-    t = rules.title(texts, headings)
-    if t is None:
-        return None
-    call_no, vessel = (t.split(" - ", 1) + [""])[:2] if " - " in t else (t, "")
-    deps = [r for r in rules.services(tables) if r[0] in rules.DEPARTURE]
-    if not deps or deps[0][0] != "SPK PANDU":
-        return None
-    d = deps[0]
-    t0 = {k: v for k, v, _ in rules.entries(tables[0] if tables else None)}
-    t1 = {k: v for k, v, _ in rules.entries(tables[1] if len(tables) > 1 else None)}
-    order_no = d[6]
-    return (call_no, vessel, rules.schedule(texts, tables, "ETA"), rules.schedule(texts, tables, "ETD"),
-            t0.get("Nama Perusahaan", ""), rules.part(t0.get("GT / DWT"), 0), t1.get("Jenis Trayek", ""),
-            t1.get("Singgah", ""), "Keberangkatan", d[0], d[5], d[6], d[7], order_no, d[1] if order_no else "")
-
-
-def test_pilotage_facts_match_python(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    listings = pd.read_parquet(os.path.join(root, "listings.parquet"))
-    pages = pd.read_parquet(os.path.join(root, "detail_pages.parquet"))
-    lists = pd.read_parquet(os.path.join(root, "verifier_lists.parquet"))
-    allowed = set(lists[lists.list_name == "scraper"].verifier)
-    ok = pages[(pages.status == 200) & pages.html.notna() & (pages.html != "")]
-    current = ok.sort_values(["fetched_at", "page_id"]).groupby("call_id").tail(1)
-    page_facts = {r.call_id: _page_fact(r.html) for r in current.itertuples()}
-    want = []
-    for cid, port, year, month, scope in _listed(listings):
-        f = page_facts.get(cid)
-        if f is not None:
-            category = "PELINDO" if f[10] in allowed else "NON PELINDO"
-            want.append(f + (category, port, year, month, scope))
-    got = [tuple(r) for r in facts.pilotage_facts_frame(spark, root).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    for row in world.listings.itertuples():
+        call = world.current.get(json.loads(row.body)["data"][0]["nomor_pkk"])
+        first = next((s for s in call.services if s["service"] in DEPARTURE), None) if call else None
+        if first and first["service"] == "SPK PANDU":
+            out.append((call.id, call.vessel, call.eta, call.etd, call.company, call.gt, "Liner", call.stop, "Keberangkatan", "SPK PANDU", first["verifier"], first["product_no"],
+                        first["berth"], first["product_no"], first["requested_at"] if first["product_no"] else "",
+                        "PELINDO" if first["verifier"] == VERIFIERS[0] else "NON PELINDO", row.port, row.year, row.month, row.scope))
+    return sorted(out)
+
+
+def test_page_fields(spark, world):
+    got = sorted(tuple(r) for r in P.service_rows(spark, world.root).collect())
+    assert got == sorted((p, i, *[s[f] for f in FIELDS]) for p, c in world.pages.items() for i, s in enumerate(c.services))
+    assert {r.page_id: r.title for r in P.page_title(spark, world.root).collect()} == {p: f"{c.id} - {c.vessel}" for p, c in world.pages.items()}
+    assert {r.page_id: (r.eta, r.etd) for r in P.schedule_fields(spark, world.root).collect()} == {p: (c.eta, c.etd) for p, c in world.pages.items()}
+    assert {r.page_id: r.captain for r in P.captain_names(spark, world.root).collect()} == dict.fromkeys(world.pages, "BUDI")
+
+
+def test_written_facts(spark, world):
+    want = expected_facts(world)
+    assert want and sorted(tuple(r) for r in facts.pilotage_facts(spark, world.root).collect()) == want
+
+
+def test_refresh_clears_emptied_partitions(spark, world, tmp_path):
+    listings, pages = read_table(spark, world.root, "listings"), read_table(spark, world.root, "detail_pages")
+    args = (allow_list(read_table(spark, world.root, "verifier_lists"), "scraper"), spark.createDataFrame([("IDAAA",)], "port string"), 2025, [1, 2], ["dn"], str(tmp_path / "facts"))
+    want = [f for f in expected_facts(world) if f[16] == "IDAAA" and f[18] <= 2]
+    assert sorted(tuple(r) for r in facts.refresh_facts(spark, listings, pages, *args).collect()) == want
+    facts.refresh_facts(spark, listings.where("month != 2"), pages, *args)
+    assert sorted(tuple(r) for r in facts.read_facts(spark, args[-1]).collect()) == [f for f in want if f[18] == 1]
+
+
+def test_records_beyond_two_thousand_rows(spark, tmp_path):
+    rows = [(1, 3000, 0, "GT", "5"), (1, 3000, 1, "DWT", "9"), (1, 2, 0, "LOA", "7")]
+    records = spark.createDataFrame(rows, "page_id long, row_pos int, field_pos int, field string, value string")
+    P.write_records_of(records, str(tmp_path / "json"), str(tmp_path / "csv"))
+    lines = sorted((json.loads(r.value) for r in spark.read.text(str(tmp_path / "json")).collect()), key=lambda r: r["row_pos"])
+    assert [r["record"] for r in lines] == [{"LOA": "7"}, {"GT": "5", "DWT": "9"}]
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).columns == ["LOA", "GT", "DWT"]

@@ -1,4 +1,4 @@
-"""Report jobs against pandas computations over the plain-Python page rules (odd tables)."""
+"""Report jobs against pandas computations over the field values that the pages were rendered from."""
 
 import math
 import os
@@ -8,8 +8,8 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-import rules
-from quaywise.operators.dom import parse_page
+from rendered_calls import FIELDS, build
+
 from quaywise.plans import analytics, crawl
 
 
@@ -21,23 +21,19 @@ def _time(s):
 
 
 @pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "odd")
+def world(tmp_path_factory):
+    return build(tmp_path_factory.mktemp("crawl"), seed=9)
 
 
 @pytest.fixture(scope="module")
-def current(root):
-    pages = pd.read_parquet(os.path.join(root, "detail_pages.parquet"))
-    ok = pages[(pages.status == 200) & pages.html.notna() & (pages.html != "")]
-    cur = ok.sort_values(["fetched_at", "page_id"]).groupby("call_id").tail(1)
-    return [(r.call_id, r.port, parse_page(r.html)) for r in cur.itertuples()]
+def root(world):
+    return world.root
 
 
 @pytest.fixture(scope="module")
-def svc(current):
-    rows = [(cid, port, i, *row) for cid, port, p in current for i, row in enumerate(rules.services(p[2]))]
-    return pd.DataFrame(rows, columns=["call_id", "port", "pos", "service", "requested_at", "approved_at", "process",
-                                       "status", "verifier", "product_no", "berth", "integration_status"])
+def svc(world):
+    rows = [(c.id, c.port, i, *[s[f] for f in FIELDS]) for c in world.current.values() for i, s in enumerate(c.services)]
+    return pd.DataFrame(rows, columns=["call_id", "port", "pos", *FIELDS])
 
 
 def _rows(df):
@@ -99,17 +95,13 @@ def test_name_variants(spark, root, svc):
     assert _rows(got) == _rows(want)
 
 
-def test_refetch_changes(spark, root):
-    pages = pd.read_parquet(os.path.join(root, "detail_pages.parquet"))
-    ok = pages[(pages.status == 200) & pages.html.notna() & (pages.html != "")].sort_values(["fetched_at", "page_id"])
-    want = []
-    for cid, g in ok.groupby("call_id"):
-        if len(g) >= 2:
-            f, c = g.iloc[0], g.iloc[-1]
-            want.append((cid, len(g), f.page_id, c.page_id, len(rules.services(parse_page(f.html)[2])),
-                         len(rules.services(parse_page(c.html)[2])),
-                         (c.fetched_at - f.fetched_at).total_seconds() / 86400))
-    assert _rows(tuple(r) for r in crawl.refetch_changes(spark, root).collect()) == _rows(want)
+def test_refetch_changes(spark, world):
+    fetched = {}
+    for call in world.pages.values():
+        fetched.setdefault(call.id, []).append(call)
+    want = [(i, len(c), c[0].page_id, c[-1].page_id, len(c[0].services), len(c[-1].services), (c[-1].fetched_at - c[0].fetched_at).total_seconds() / 86400)
+            for i, c in fetched.items() if len(c) > 1]
+    assert _rows(tuple(r) for r in crawl.refetch_changes(spark, world.root).collect()) == _rows(want)
 
 
 def test_call_service_timeline(spark, root, svc):
