@@ -38,6 +38,9 @@ class PrefixEncoder(dict):
         #: Tokens by themselves: those whose own bytes merge into them.
         self.whole = {t: i for t, i in self.ids.items() if len(merge(t, self.rank)) == 1}
         self.longest = max(map(len, self.ids), default=0)
+        #: What was remembered before the last clearing, and last tokens of common beginnings of pieces.
+        self.older: dict[str, bytes] = {}
+        self.begun: dict[bytes, list[int]] = {b"": []}
         #: Whether the token in the upper bits can directly be followed by the one in the lower bits.
         self.beside: dict[int, bool] = {}
 
@@ -81,10 +84,28 @@ class PrefixEncoder(dict):
 
     def piece_ids(self, piece: bytes) -> list[int]:
         known = self.ids.get(piece)  # a piece that is a token is taken as it is
-        return [known] if known is not None else self.spell(self.extend(piece, []))
+        return [known] if known is not None else self.spell(self.extend(piece, self.beginning(piece, len(piece) - 1)))
+
+    def beginning(self, piece: bytes, most: int) -> list[int]:
+        """Last tokens of the longest part of ``piece`` that ends at a multiple of four bytes, shared between pieces."""
+        size = most - most % 4
+        if size > 16:
+            return []
+        start = piece[:size]
+        last = self.begun.get(start)
+        if last is None:
+            if len(self.begun) > REMEMBERED // 3:
+                self.begun = {b"": []}
+            last = self.begun[start] = self.extend(start, self.beginning(start, size - 1))
+        return last.copy()
 
     def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is not None:
+            self[piece] = packed
+            return packed
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         packed = b"".join(map(self.packed.__getitem__, self.piece_ids(piece.encode("utf-8"))))
         if len(piece) < 100:
