@@ -6,7 +6,7 @@ depend on how often the word before was seen, and are learned by expectation
 maximisation on held-out counts: for part of the texts, each word is predicted
 from all counts but its own.
 
-Texts are worked on in blocks of a million words or two. A block asks for the corpus
+Texts are worked on in blocks of some hundred thousand words. A block asks for the corpus
 counts of the n-grams it has, each once, in packed sorted arrays; buckets of hashes
 add up what all blocks bring and answer each with totals in the same order.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from quaywise.llm import frames
 
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 700_000
 #: Of the learning texts, one in so many is held out for the weights.
 HELD_OUT = 16
 #: Contexts are classed by the doubling of their frequency; probabilities, for the weights, by half doublings.
