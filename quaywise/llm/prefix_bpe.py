@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from quaywise.llm import frames
 from quaywise.llm.merges import PIECES, merge
 
-#: Encoded pieces, and half the verdicts on token pairs, that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+#: Encoded pieces, and a third of the verdicts on token pairs, that a worker remembers before it starts anew.
+REMEMBERED = 200_000
 
 
 class PrefixEncoder(dict):
@@ -49,7 +49,7 @@ class PrefixEncoder(dict):
 
     def fits(self, both: int) -> bool:
         """Whether two tokens can stand side by side in an encoding: merged together, they stay as they are."""
-        if len(self.beside) > 2 * REMEMBERED:
+        if len(self.beside) > 3 * REMEMBERED:
             self.beside.clear()
         a, b = self.tokens[both >> 32], self.tokens[both & 0xFFFFFFFF]
         self.beside[both] = known = merge(a + b, self.rank) == [a, b]
