@@ -36,6 +36,8 @@ REGISTERS = BANDS * ROWS
 AT_ONCE, REMEMBERED = 100_000, 500_000
 #: Distance up to which texts are near duplicates.
 REACH = 1 - SIMILAR + 1e-9
+#: Share of a text's weight before the first shared shingle that two near duplicates cannot both exceed.
+SOONER = (1 - SIMILAR) / (1 + SIMILAR)
 #: Bits of the filter that tells tasks which texts to read again; false hits only cost time.
 FILTER_BITS = 1 << 26
 #: Spark's bitmap functions count from 1 and cut bitmaps into pages of this size, numbered from 1.
@@ -188,8 +190,10 @@ def classes(texts: DataFrame) -> DataFrame:
 def _sharing_rare_shingles(texts: DataFrame, hashed: DataFrame) -> DataFrame:
     """Pairs among these texts that can be similar without being in one class yet: none that is similar is left out.
 
-    Similar texts share at least 0.8 of either's weight. So, going from the rarest shingle to the commonest, both meet
-    their first shared one before passing 0.2 of their weight.
+    Take each text's shingles from the rarest to the commonest. What lies before the first shared one, shares p and q of
+    the two weights, is missing in the other text. That bounds the similarity by 1 / (1 / (1 - p) + q / (1 - q)), and
+    likewise with p and q exchanged. At 0.8 neither share can exceed 0.2, nor can both exceed 1/9, so a shingle's texts
+    are only compared with those that have it among their first ninth.
     """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,9 +206,14 @@ def _sharing_rare_shingles(texts: DataFrame, hashed: DataFrame) -> DataFrame:
     often = own.groupBy("shingle").agg(F.count("*").alias("n"))
     before = F.sum("share").over(Window.partitionBy("node").orderBy("n", "shingle")) - F.col("share")
     rare = own.join(often.where("n > 1"), "shingle", "left").withColumn("n", F.coalesce("n", F.lit(1))).withColumn("before", before)
-    rare = frames.saved(rare.where((F.col("before") <= REACH) & (F.col("n") > 1)).select("node", "label", "shingle"), "rare-shingles")
-    a, b = rare.alias("a"), rare.alias("b")
-    return _pairs(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") < F.col("b.label"))), F.col("a.node"), F.col("b.node"))
+    rare = frames.saved(rare.where((F.col("before") <= REACH) & (F.col("n") > 1)).select("node", "label", "shingle", "before"), "rare-shingles")
+    early = SOONER * (1 + 1e-6)
+    a, b = rare.where(F.col("before") <= early).alias("a"), rare.alias("b")
+    p, q = F.col("a.before"), F.col("b.before")
+    most = (1 + 1e-6) / SIMILAR
+    close = (1 / (1 - p) + q / (1 - q) <= most) & (1 / (1 - q) + p / (1 - p) <= most)
+    once = (F.col("a.label") < F.col("b.label")) | ((q > early) & (F.col("a.label") != F.col("b.label")))
+    return _pairs(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & once & close), F.col("a.node"), F.col("b.node"))
 
 
 def _pairs(df: DataFrame, a: F.Column, b: F.Column) -> DataFrame:
