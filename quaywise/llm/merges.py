@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Callable
 
 import regex
@@ -12,9 +13,16 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
 )
+#: The same pattern for ASCII texts, which the plainer library splits in half the time.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 SHORT = 48
 
 
+def pieces(text: str) -> list[str]:
+    """The pieces of a text that are encoded each by itself."""
+    return (ASCII_PIECES if text.isascii() else PIECES).findall(text)
+
+
 def merge(piece: bytes, rank: Callable[[bytes, bytes], int | None]) -> list[bytes]:
     """Join neighbouring symbols of ``piece``, lowest rank first and leftmost among equals, until none can be joined."""
     parts = [piece[i : i + 1] for i in range(len(piece))]

@@ -15,15 +15,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywise.llm import frames
-from quaywise.llm.merges import PIECES, merge
+from quaywise.llm.merges import PIECES, merge, pieces
 
-#: Encoded pieces, and a third of the verdicts on token pairs, that a worker remembers before it starts anew.
+#: Encoded pieces, and verdicts on token pairs, that a worker remembers before it starts anew.
 REMEMBERED = 200_000
 
 
@@ -35,43 +36,61 @@ class PrefixEncoder(dict):
         self.tokens = token_bytes(rank_file)
         self.ids = {token: i for i, token in self.tokens.items()}
         self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
-        #: Tokens by themselves: those whose own bytes merge into them.
-        self.whole = {t: i for t, i in self.ids.items() if len(merge(t, self.rank)) == 1}
-        self.longest = max(map(len, self.ids), default=0)
-        #: What was remembered before the last clearing, and last tokens of common beginnings of pieces.
+        #: Each token's two parts in its last merge; tokens that their own bytes do not merge into have none.
+        self.parts: dict[int, tuple[int, int]] = {}
+        #: Finds all tokens inside a piece, by their ends and then from the longest to the shortest.
+        self.inside = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            parts = merge(token, lambda a, b, token=token: None if a + b == token else self.ids.get(a + b))
+            if len(parts) == 2:
+                self.parts[i] = (self.ids[parts[0]], self.ids[parts[1]])
+            if len(parts) <= 2:
+                self.inside.add_word(token.decode("latin-1"), (i, len(token)))
+        self.inside.make_automaton()
+        #: What was remembered before the last clearing.
         self.older: dict[str, bytes] = {}
-        self.begun: dict[bytes, list[int]] = {b"": []}
         #: Whether the token in the upper bits can directly be followed by the one in the lower bits.
         self.beside: dict[int, bool] = {}
 
-    def rank(self, left: bytes, right: bytes) -> int | None:
-        return self.ids.get(left + right)
-
     def fits(self, both: int) -> bool:
-        """Whether two tokens can stand side by side in an encoding: merged together, they stay as they are."""
-        if len(self.beside) > 3 * REMEMBERED:
+        """Whether two tokens can stand side by side in an encoding: merged together, they stay as they are.
+
+        The merges that made them are undone, latest first. At each step the two symbols at the border must not have had
+        an earlier merge with each other than the one that took either of them away.
+        """
+        if len(self.beside) > REMEMBERED:
             self.beside.clear()
-        a, b = self.tokens[both >> 32], self.tokens[both & 0xFFFFFFFF]
-        self.beside[both] = known = merge(a + b, self.rank) == [a, b]
-        return known
-
-    def extend(self, piece: bytes, last: list[int]) -> list[int]:
-        """Fill in the last token of every prefix of ``piece`` beyond those that ``last`` covers."""
-        whole, beside, longest = self.whole.get, self.beside.get, self.longest
-        for stop in range(len(last) + 1, len(piece) + 1):
-            for start in range(stop - longest if stop > longest else 0, stop):
-                token = whole(piece[start:stop])
-                if token is None:
-                    continue
-                if start:
-                    both = last[start - 1] << 32 | token
-                    fits = beside(both)
-                    if not (self.fits(both) if fits is None else fits):
-                        continue
-                last.append(token)
-                break
+        a, b = both >> 32, both & 0xFFFFFFFF
+        tokens, ids, parts = self.tokens, self.ids, self.parts
+        until, fit = len(ids), True
+        while fit:
+            joined = ids.get(tokens[a] + tokens[b])
+            if joined is not None and joined < until:
+                fit = False
+            elif a in parts and (a > b or b not in parts):
+                until, a = a, parts[a][1]
+            elif b in parts:  # among equal merges the left one comes first, so here the border's would
+                until, b = b + 1, parts[b][0]
             else:
-                raise ValueError("the vocabulary lacks single bytes")
+                break
+        self.beside[both] = fit
+        return fit
+
+    def last_tokens(self, piece: bytes) -> list[int]:
+        """The last token of every prefix of ``piece``: the one that may follow the encoding of what lies before it."""
+        last, done, beside = [], 0, self.beside.get
+        for end, (token, size) in self.inside.iter(piece.decode("latin-1")):
+            if end < done:
+                continue
+            if size <= end:
+                both = last[end - size] << 32 | token
+                fits = beside(both)
+                if not (self.fits(both) if fits is None else fits):
+                    continue
+            last.append(token)
+            done += 1
+        if done < len(piece):
+            raise ValueError("the vocabulary lacks single bytes")
         return last
 
     def spell(self, last: list[int]) -> list[int]:
@@ -84,20 +103,7 @@ class PrefixEncoder(dict):
 
     def piece_ids(self, piece: bytes) -> list[int]:
         known = self.ids.get(piece)  # a piece that is a token is taken as it is
-        return [known] if known is not None else self.spell(self.extend(piece, self.beginning(piece, len(piece) - 1)))
-
-    def beginning(self, piece: bytes, most: int) -> list[int]:
-        """Last tokens of the longest part of ``piece`` that ends at a multiple of four bytes, shared between pieces."""
-        size = most - most % 4
-        if size > 16:
-            return []
-        start = piece[:size]
-        last = self.begun.get(start)
-        if last is None:
-            if len(self.begun) > REMEMBERED // 3:
-                self.begun = {b"": []}
-            last = self.begun[start] = self.extend(start, self.beginning(start, size - 1))
-        return last.copy()
+        return [known] if known is not None else self.spell(self.last_tokens(piece))
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.older.get(piece)
@@ -113,7 +119,7 @@ class PrefixEncoder(dict):
         return packed
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        return b"".join(map(self.__getitem__, pieces(text)))
 
 
 class EditableText:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywise.llm import frames
-from quaywise.llm.merges import PIECES, merge
+from quaywise.llm.merges import merge, pieces
 
 #: Counts of merged pieces that a worker remembers; beyond that it starts anew.
 REMEMBERED = 400_000
@@ -73,7 +73,7 @@ class PieceCounts(dict):
     def of(self, text: str) -> int:
         """Tokens of a whole text; a special string inside it is one token, as the library has it by default."""
         parts = self.split.split(text) if self.split else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECES.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, pieces(part))) for part in parts)
 
 
 @lru_cache(maxsize=2)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quaywise.llm import interpolation, language, near_duplicates, outliers, phrases, prefix_bpe, quality, quotations, sharding, statistics, token_counts
-from quaywise.llm.merges import PIECES
+from quaywise.llm.merges import PIECES, pieces
 
 WORDS = [a + b for a in "ba de fi go ku la me ni ro su ta vo".split() for b in "ran tel mis pod ker lun".split()]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -184,3 +184,10 @@ def test_pipeline_stages_chain(spark, docs, empty, tmp_path):
 
 def test_pieces_cover_the_text():
     assert all("".join(PIECES.findall(t)) == t for t in TEXTS) and re.sub(r"\S", "", "a b") == " "
+
+
+def test_ascii_texts_split_alike():
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices("aZ09 '\t\n\r\x0b\x0c\x1c\x1f\x00-_.stredlvm", k=rng.randrange(20)))
+        assert pieces(text) == PIECES.findall(text)
