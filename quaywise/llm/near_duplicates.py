@@ -38,6 +38,8 @@ AT_ONCE, REMEMBERED = 100_000, 500_000
 REACH = 1 - SIMILAR + 1e-9
 #: Share of a text's weight before the first shared shingle that two near duplicates cannot both exceed.
 SOONER = (1 - SIMILAR) / (1 + SIMILAR)
+#: Bits of a text's sketch; more of them rule out more pairs of long texts.
+SKETCH_BITS = 1024
 #: Bits of the filter that tells tasks which texts to read again; false hits only cost time.
 FILTER_BITS = 1 << 26
 #: Spark's bitmap functions count from 1 and cut bitmaps into pages of this size, numbered from 1.
@@ -155,6 +157,12 @@ def weighted(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, np.frombuffer(weights, dtype=np.uint32)[at] if weights else np.ones(len(found), dtype=np.uint32)
 
 
+def odd_bits(found: np.ndarray) -> np.ndarray:
+    """A sketch of distinct shingles: each bit tells whether an odd number of them fall on it."""
+    counts = np.bincount((mixed(found.astype(np.uint64)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _compared(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
     """Add the distance (1 - similarity) to pairs of node and pivot, stored."""
 
@@ -193,7 +201,8 @@ def _sharing_rare_shingles(texts: DataFrame, hashed: DataFrame) -> DataFrame:
     Take each text's shingles from the rarest to the commonest. What lies before the first shared one, shares p and q of
     the two weights, is missing in the other text. That bounds the similarity by 1 / (1 / (1 - p) + q / (1 - q)), and
     likewise with p and q exchanged. At 0.8 neither share can exceed 0.2, nor can both exceed 1/9, so a shingle's texts
-    are only compared with those that have it among their first ninth.
+    are only matched with those that have it among their first ninth. Bit sketches of the texts raise p and q further:
+    two sketches differ in at most as many bits as the texts in shingles. Only pairs that pass are compared in full.
     """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,17 +211,28 @@ def _sharing_rare_shingles(texts: DataFrame, hashed: DataFrame) -> DataFrame:
                 found, n = weighted(r.shingles, r.weights)
                 yield pd.DataFrame({"node": [r.node] * len(found), "label": [r.label] * len(found), "shingle": found.astype(np.int64), "share": n / n.sum()})
 
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            read = [weighted(r.shingles, r.weights) for r in rows.itertuples()]
+            yield pd.DataFrame({"node": rows["node"], "bits": [odd_bits(found) for found, _ in read],
+                                "kinds": [len(n) for _, n in read], "total": [int(n.sum()) for _, n in read]})
+
     own = frames.saved(texts.join(hashed, "node").mapInPandas(spread, "node binary, label binary, shingle bigint, share double"), "rare-shingles")
     often = own.groupBy("shingle").agg(F.count("*").alias("n"))
     before = F.sum("share").over(Window.partitionBy("node").orderBy("n", "shingle")) - F.col("share")
     rare = own.join(often.where("n > 1"), "shingle", "left").withColumn("n", F.coalesce("n", F.lit(1))).withColumn("before", before)
-    rare = frames.saved(rare.where((F.col("before") <= REACH) & (F.col("n") > 1)).select("node", "label", "shingle", "before"), "rare-shingles")
+    rare = rare.where((F.col("before") <= REACH) & (F.col("n") > 1)).select("node", "label", "shingle", "before")
+    sketches = texts.join(hashed, "node").mapInPandas(sketch, "node binary, bits array<bigint>, kinds bigint, total bigint")
+    rare = frames.saved(rare.join(sketches, "node"), "rare-shingles")
     early = SOONER * (1 + 1e-6)
     a, b = rare.where(F.col("before") <= early).alias("a"), rare.alias("b")
-    p, q = F.col("a.before"), F.col("b.before")
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(SKETCH_BITS // 64))
+    more = F.col("a.kinds") - F.col("b.kinds")
+    p = F.greatest("a.before", (differ + more) / 2 / F.col("a.total"))
+    q = F.greatest("b.before", (differ - more) / 2 / F.col("b.total"))
     most = (1 + 1e-6) / SIMILAR
     close = (1 / (1 - p) + q / (1 - q) <= most) & (1 / (1 - q) + p / (1 - p) <= most)
-    once = (F.col("a.label") < F.col("b.label")) | ((q > early) & (F.col("a.label") != F.col("b.label")))
+    once = (F.col("a.label") < F.col("b.label")) | ((F.col("b.before") > early) & (F.col("a.label") != F.col("b.label")))
     return _pairs(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & once & close), F.col("a.node"), F.col("b.node"))
 
 

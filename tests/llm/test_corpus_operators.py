@@ -191,3 +191,13 @@ def test_ascii_texts_split_alike():
     for _ in range(3000):
         text = "".join(rng.choices("aZ09 '\t\n\r\x0b\x0c\x1c\x1f\x00-_.stredlvm", k=rng.randrange(20)))
         assert pieces(text) == PIECES.findall(text)
+
+
+def test_sketches_differ_in_no_more_bits_than_texts_in_shingles():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 400, 5000):
+        a = np.unique(rng.integers(0, 2**32, size, dtype=np.uint32))
+        b = np.union1d(a[rng.random(len(a)) < 0.8], rng.integers(0, 2**32, size // 10, dtype=np.uint32))
+        bits = near_duplicates.odd_bits(a) ^ near_duplicates.odd_bits(b)
+        assert len(bits) * 64 == near_duplicates.SKETCH_BITS
+        assert int(np.bitwise_count(bits.view(np.uint64)).sum()) <= len(np.setxor1d(a, b))
