@@ -3,8 +3,9 @@
 The probability of a word is a mix of its relative frequency after the word
 before it, of its relative frequency anywhere, and of a uniform share. The weights
 depend on how often the word before was seen, and are learned by expectation
-maximisation on held-out counts: for part of the texts, each word is predicted
-from all counts but its own.
+maximisation on held-out texts: each different one is predicted once, from the counts
+of the other texts only. Copies of a held-out text are held out with it, so that they
+do not make its words look known. Scores then use the counts of all texts.
 
 Texts are worked on in blocks of some hundred thousand words. A block asks for the corpus
 counts of the n-grams it has, each once, in packed sorted arrays; buckets of hashes
@@ -65,11 +66,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
     kind = docs.schema["key"].dataType
     schema = T.StructType([
         T.StructField("keys", T.ArrayType(kind)), T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("learn", T.ArrayType(T.BooleanType())),
-        T.StructField("held_out", T.BooleanType()), T.StructField("tokens", T.BinaryType()), T.StructField("words", T.BinaryType()),
+        T.StructField("held_out", T.BooleanType()), T.StructField("texts", T.ArrayType(T.LongType())), T.StructField("tokens", T.BinaryType()),
+        T.StructField("words", T.BinaryType()),
     ])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        new = lambda held_out: {"keys": [], "lengths": [], "learn": [], "held_out": held_out, "tokens": [], "words": {b"": 0}}
+        new = lambda held_out: {"keys": [], "lengths": [], "learn": [], "held_out": held_out, "texts": [], "tokens": [], "words": {b"": 0}}
         whole, open_blocks = lambda b: sum(b["lengths"]), {h: new(h) for h in (False, True)}
 
         def closed(b: dict) -> pd.DataFrame:
@@ -78,27 +80,34 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         for rows in batches:
             keys = rows["key"].astype(object).where(rows["key"].notna(), None)
-            for key, text, learn, held_out in zip(keys, rows["text"], rows["learn"], rows["held_out"], strict=True):
-                b = open_blocks[bool(held_out)]
-                number, found = b["words"], (text or "").encode("utf-8").lower().split()
+            for key, text, learn in zip(keys, rows["text"], rows["learn"], strict=True):
+                found = (text or "").encode("utf-8").lower().split()
+                digest = xxhash.xxh3_64_intdigest(b" ".join(found))
+                held_out = bool(learn) and digest % HELD_OUT == 0
+                b = open_blocks[held_out]
+                number = b["words"]
+                if held_out:
+                    b["texts"].append(digest >> 1)
                 b["tokens"].append(np.array([*(number.setdefault(w, len(number)) for w in found), 0], dtype=np.uint32))
                 b["keys"].append(key)
                 b["lengths"].append(len(found) + 1)
                 b["learn"].append(bool(learn))
                 if len(b["keys"]) % 64 == 0 and whole(b) >= BLOCK_WORDS:
                     yield closed(b)
-                    open_blocks[bool(held_out)] = new(bool(held_out))
+                    open_blocks[held_out] = new(held_out)
         for b in open_blocks.values():
             if b["keys"]:
                 yield closed(b)
 
-    held_out = F.col("learn") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)
-    blocks = docs.select("key", "text", F.coalesce("learn", F.lit(False)).alias("learn")).withColumn("held_out", held_out)
+    blocks = docs.select("key", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     return frames.saved(blocks.mapInPandas(gather, schema).withColumn("block", F.expr("uuid()")), "text-blocks")
 
 
 def _totals(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Per block and bucket of keys: corpus counts of the block's n-grams; and the bucket's words and tokens."""
+    """Per block and bucket of keys: corpus counts of the block's n-grams; and the bucket's words and tokens.
+
+    Held-out blocks also get the counts without held-out texts, as ``others``.
+    """
     edges = np.array([(i << 64) // buckets for i in range(buckets)], dtype=np.uint64)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,24 +119,37 @@ def _totals(blocks: DataFrame, buckets: int) -> DataFrame:
                 counts = np.bincount(word[tokens], learn, len(keys)) + np.bincount(pair, learn, len(keys))
                 cuts = [*np.searchsorted(keys, edges), len(keys)]
                 steps = [np.diff(keys[a:b], prepend=edges[i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-                yield pd.DataFrame({"bucket": range(buckets), "block": r.block, "keys": [packed(s) for s in steps],
+                yield pd.DataFrame({"bucket": range(buckets), "block": r.block, "held_out": r.held_out, "keys": [packed(s) for s in steps],
                                     "counts": [packed(counts[a:b].astype(np.uint64)) for a, b in zip(cuts, cuts[1:], strict=False)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         start = edges[int(rows["bucket"].iloc[0])]
         keys = [np.cumsum(unpacked(k), dtype=np.uint64) + start for k in rows["keys"]]
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate([unpacked(c) for c in rows["counts"]]).astype(float), len(found)).astype(np.uint64)
+        counts = np.concatenate([unpacked(c) for c in rows["counts"]]).astype(float)
+        sizes, held_out = [len(k) for k in keys], rows["held_out"].to_numpy(dtype=bool)
+        total = np.bincount(place, counts, len(found)).astype(np.uint64)
+        others = np.bincount(place, counts * np.repeat(~held_out, sizes), len(found)).astype(np.uint64)
         words = (found & np.uint64(1)).astype(bool)
-        parts = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "totals": [packed(p) for p in parts],
-                             "n_distinct": int((total[words] > 0).sum()), "n_tokens": int(total[words].sum())})
-
-    asked = blocks.select("block", "learn", "lengths", "tokens", "words").mapInPandas(ask, "bucket int, block string, keys binary, counts binary")
-    answer = "bucket int, block string, totals binary, n_distinct bigint, n_tokens bigint"
+        parts = np.split(place, np.cumsum(sizes)[:-1])
+        return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "totals": [packed(total[p]) for p in parts],
+                             "others": [packed(others[p]) if h else None for p, h in zip(parts, held_out, strict=True)],
+                             "n_distinct": int((total[words] > 0).sum()), "n_tokens": int(total[words].sum()),
+                             "other_distinct": int((others[words] > 0).sum()), "other_tokens": int(others[words].sum())})
+
+    asked = blocks.select("block", "held_out", "learn", "lengths", "tokens", "words")
+    asked = asked.mapInPandas(ask, "bucket int, block string, held_out boolean, keys binary, counts binary")
+    answer = "bucket int, block string, totals binary, others binary, n_distinct bigint, n_tokens bigint, other_distinct bigint, other_tokens bigint"
     return frames.saved(asked.groupBy("bucket").applyInPandas(add, answer), "ngram-totals")
 
 
+def _different(blocks: DataFrame) -> DataFrame:
+    """Per held-out block, the places of those texts that stand for all their copies."""
+    texts = blocks.where("held_out").select("block", F.posexplode("texts").alias("place", "text"))
+    first = texts.groupBy("text").agg(F.min(F.struct("block", "place")).alias("first"))
+    return first.groupBy(F.col("first.block").alias("block")).agg(F.collect_list("first.place").alias("places"))
+
+
 @dataclass
 class Weights:
     """Tokens and distinct words learned from, and per context class the parts of the three estimates."""
@@ -136,16 +158,14 @@ class Weights:
     distinct: int
     parts: np.ndarray
 
-    def estimates(self, pair: np.ndarray, before: np.ndarray, word: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context class, and the relative frequencies after the context and anywhere; ``less`` 1 leaves out the own count."""
-        context = np.maximum(before - less, 0)
-        kind = np.where(context > 0, np.log2(np.maximum(context, 1)).astype(np.int64) + 1, 0)
-        after = np.maximum(pair - less, 0) / np.maximum(context, 1)
-        return np.minimum(kind, CONTEXTS - 1), after, np.maximum(word - less, 0) / max(1, self.tokens - less)
+    def estimates(self, pair: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context class, and the relative frequencies after the context and anywhere."""
+        kind = np.where(before > 0, np.log2(np.maximum(before, 1)).astype(np.int64) + 1, 0)
+        return np.minimum(kind, CONTEXTS - 1), pair / np.maximum(before, 1), word / max(1, self.tokens)
 
 
-def learned(cells: pd.DataFrame, tokens: int, distinct: int, rounds: int = 200) -> Weights:
-    """Expectation maximisation over held-out tokens, counted by context class and levels of the two frequencies."""
+def learned(cells: pd.DataFrame, distinct: int, rounds: int = 200) -> np.ndarray:
+    """The parts of the estimates by expectation maximisation over held-out tokens, counted by context class and levels of the two frequencies."""
     value = lambda level: np.where(level > 0, 2.0 ** (-(level - 0.5) / 2), 0.0)
     parts = np.tile([0.6, 0.39, 0.01], (CONTEXTS, 1))
     parts[0] = [0, 0.9, 0.1]
@@ -161,7 +181,7 @@ def learned(cells: pd.DataFrame, tokens: int, distinct: int, rounds: int = 200)
         moved, parts = np.abs(new - parts).max(), new
         if moved < 1e-5:
             break
-    return Weights(tokens, distinct, parts)
+    return parts
 
 
 def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,9 +195,11 @@ def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "t
     blocks = _blocks(docs.select(F.col(frames.quoted(key)).alias("key"), F.col(frames.quoted(text)).alias("text"), learn.alias("learn")))
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = _totals(blocks, buckets)
-    size = totals.groupBy("bucket").agg(F.first("n_distinct").alias("d"), F.first("n_tokens").alias("n")).agg(F.sum("d"), F.sum("n")).first()
-    distinct, tokens = int(size[0] or 0), int(size[1] or 0)
-    answers = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("answers"))
+    sizes = ["n_distinct", "n_tokens", "other_distinct", "other_tokens"]
+    size = totals.groupBy("bucket").agg(*[F.first(n).alias(n) for n in sizes]).agg(*[F.sum(n) for n in sizes]).first()
+    distinct, tokens, other_distinct, other_tokens = (int(n or 0) for n in size)
+    one = lambda column: F.struct("bucket", F.col(column).alias("totals"))
+    answers = lambda column: totals.where(F.col(column).isNotNull()).groupBy("block").agg(F.sort_array(F.collect_list(one(column))).alias("answers"))
 
     def counts(r) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own, words = unpacked(r.tokens).astype(np.int64), np.frombuffer(r.words, dtype=np.uint64)
@@ -190,12 +212,17 @@ def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "t
         level = lambda p: np.where(p > 0, np.minimum(np.floor(-2 * np.log2(np.maximum(p, 1e-300))) + 1, LEVELS - 1), 0).astype(np.int64)
         for rows in batches:
             for r in rows.itertuples():
-                kind, after, anywhere = Weights(tokens, distinct, np.empty(0)).estimates(*counts(r), less=1)
+                once = np.zeros(len(r.lengths), dtype=bool)
+                once[r.places] = True
+                once = np.repeat(once, r.lengths)
+                kind, after, anywhere = Weights(other_tokens, other_distinct, np.empty(0)).estimates(*(c[once] for c in counts(r)))
                 cells, n = np.unique((kind * LEVELS + level(after)) * LEVELS + level(anywhere), return_counts=True)
                 yield pd.DataFrame({"kind": cells // LEVELS**2, "after": cells // LEVELS % LEVELS, "anywhere": cells % LEVELS, "n": n})
 
-    cells = blocks.where("held_out").join(answers, "block").mapInPandas(held_out_cells, "kind bigint, after bigint, anywhere bigint, n bigint")
-    weights = learned(cells.groupBy("kind", "after", "anywhere").agg(F.sum("n").alias("n")).toPandas(), tokens, distinct)
+    held_out = blocks.where("held_out").join(_different(blocks), "block").join(answers("others"), "block")
+    cells = held_out.mapInPandas(held_out_cells, "kind bigint, after bigint, anywhere bigint, n bigint")
+    parts = learned(cells.groupBy("kind", "after", "anywhere").agg(F.sum("n").alias("n")).toPandas(), other_distinct)
+    weights = Weights(tokens, distinct, parts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -211,4 +238,4 @@ def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "t
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType)] + [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(n, T.DoubleType()) for n in ("base_score", "score")])
-    return blocks.join(answers, "block").mapInPandas(score, schema).withColumnRenamed("key", key)
+    return blocks.join(answers("totals"), "block").mapInPandas(score, schema).withColumnRenamed("key", key)

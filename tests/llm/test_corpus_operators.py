@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -115,6 +116,17 @@ def test_language_model_matches_brute_force_unigrams(docs, empty):
     assert interpolation.scored(empty, F.lit(True)).count() == 0
 
 
+def test_copies_of_held_out_texts_do_not_move_the_weights(spark, monkeypatch):
+    rng, seen, learned = random.Random(7), [], interpolation.learned
+    monkeypatch.setattr(interpolation, "learned", lambda cells, *rest: seen.append(cells) or learned(cells, *rest))
+    texts = [sentence(rng, 30) for _ in range(200)]
+    held_out = [t for t in texts if xxhash.xxh3_64_intdigest(t.lower().encode()) % interpolation.HELD_OUT == 0]
+    for more in ([], [held_out[0], held_out[0].upper().replace(" ", "  ")] * 20):
+        interpolation.scored(spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string"), F.lit(True))
+    once, copied = (sorted(map(tuple, cells.to_numpy().tolist())) for cells in seen)
+    assert once == copied and sum(n for *_, n in once) == 31 * len(held_out)
+
+
 def test_phrases_match_brute_force_and_near_ones_with_slack(spark, docs, empty):
     texts = {r.doc_id: phrases.words(r.text) for r in docs.collect()}
     item = docs.where("doc_id = 7").first().text
