@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from quaywise.llm import frames
 
 BLOCK_WORDS = 700_000
+#: A bucket is added up in memory; it gets at most about so many n-grams of all blocks, however large the corpus.
+BUCKET_GRAMS = 4_000_000
 #: Of the learning texts, one in so many is held out for the weights.
 HELD_OUT = 16
 #: Contexts are classed by the doubling of their frequency; probabilities, for the weights, by half doublings.
@@ -67,7 +69,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     schema = T.StructType([
         T.StructField("keys", T.ArrayType(kind)), T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("learn", T.ArrayType(T.BooleanType())),
         T.StructField("held_out", T.BooleanType()), T.StructField("texts", T.ArrayType(T.LongType())), T.StructField("tokens", T.BinaryType()),
-        T.StructField("words", T.BinaryType()),
+        T.StructField("words", T.BinaryType()), T.StructField("most_grams", T.LongType()),
     ])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +78,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         def closed(b: dict) -> pd.DataFrame:
             hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in b["words"]], dtype=np.uint64)
-            return pd.DataFrame([b | {"tokens": packed(np.concatenate(b["tokens"])), "words": hashes.tobytes()}])
+            most = len(hashes) + whole(b)
+            return pd.DataFrame([b | {"tokens": packed(np.concatenate(b["tokens"])), "words": hashes.tobytes(), "most_grams": most}])
 
         for rows in batches:
             keys = rows["key"].astype(object).where(rows["key"].notna(), None)
@@ -193,7 +196,8 @@ def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "t
     are learned from and scored each; with nothing to learn from, all words are equally likely.
     """
     blocks = _blocks(docs.select(F.col(frames.quoted(key)).alias("key"), F.col(frames.quoted(text)).alias("text"), learn.alias("learn")))
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = blocks.agg(F.sum("most_grams")).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-grams // BUCKET_GRAMS))
     totals = _totals(blocks, buckets)
     sizes = ["n_distinct", "n_tokens", "other_distinct", "other_tokens"]
     size = totals.groupBy("bucket").agg(*[F.first(n).alias(n) for n in sizes]).agg(*[F.sum(n) for n in sizes]).first()
@@ -224,18 +228,21 @@ def scored(docs: DataFrame, learn: F.Column, key: str = "doc_id", text: str = "t
     parts = learned(cells.groupBy("kind", "after", "anywhere").agg(F.sum("n").alias("n")).toPandas(), other_distinct)
     weights = Weights(tokens, distinct, parts)
 
+    def score_block(r) -> pd.DataFrame:
+        pair, before, seen = counts(r)
+        kind, after, anywhere = weights.estimates(pair, before, seen)
+        part = weights.parts[kind]
+        mix = part[:, 0] * after + part[:, 1] * anywhere + part[:, 2] / (distinct + 1)
+        lengths = np.asarray(r.lengths)
+        by_text = lambda x, at=np.cumsum(lengths) - lengths: np.add.reduceat(x, at)
+        return pd.DataFrame({"key": list(r.keys), "n_tokens": lengths, "n_known": by_text((seen > 0).astype(np.int64)), "train_tokens": tokens,
+                             "base_score": by_text(np.log10((seen + 1) / (tokens + distinct + 1))), "score": by_text(np.log10(mix))})
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for r in rows.itertuples():
-                pair, before, seen = counts(r)
-                kind, after, anywhere = weights.estimates(pair, before, seen)
-                part = weights.parts[kind]
-                mix = part[:, 0] * after + part[:, 1] * anywhere + part[:, 2] / (distinct + 1)
-                lengths = np.asarray(r.lengths)
-                by_text = lambda x, at=np.cumsum(lengths) - lengths: np.add.reduceat(x, at)
-                yield pd.DataFrame({"key": list(r.keys), "n_tokens": lengths, "n_known": by_text((seen > 0).astype(np.int64)), "train_tokens": tokens,
-                                    "base_score": by_text(np.log10((seen + 1) / (tokens + distinct + 1))), "score": by_text(np.log10(mix))})
+            yield from map(score_block, rows.itertuples())  # a block's arrays are gone before the next one's are made
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType)] + [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(n, T.DoubleType()) for n in ("base_score", "score")])
-    return blocks.join(answers("totals"), "block").mapInPandas(score, schema).withColumnRenamed("key", key)
+    asked = blocks.select("block", "keys", "lengths", "tokens", "words")
+    return asked.join(answers("totals"), "block").mapInPandas(score, schema).withColumnRenamed("key", key)

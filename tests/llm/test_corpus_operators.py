@@ -127,6 +127,17 @@ def test_copies_of_held_out_texts_do_not_move_the_weights(spark, monkeypatch):
     assert once == copied and sum(n for *_, n in once) == 31 * len(held_out)
 
 
+def test_ngram_buckets_keep_their_size_as_the_corpus_grows(docs, monkeypatch):
+    seen, totals = [], interpolation._totals
+    monkeypatch.setattr(interpolation, "_totals", lambda blocks, buckets: seen.append(totals(blocks, buckets)) or seen[-1])
+    scores = lambda: sorted((str(r.doc_id), r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in interpolation.scored(docs, F.lit(True)).collect())
+    want = scores()
+    monkeypatch.setattr(interpolation, "BUCKET_GRAMS", 100, raising=False)
+    assert scores() == want
+    few, many = (t.select("bucket").distinct().count() for t in seen)
+    assert few == 16 and many >= sum(len((r.text or "").split()) + 1 for r in docs.collect()) / 100
+
+
 def test_phrases_match_brute_force_and_near_ones_with_slack(spark, docs, empty):
     texts = {r.doc_id: phrases.words(r.text) for r in docs.collect()}
     item = docs.where("doc_id = 7").first().text
