@@ -10,8 +10,10 @@ follow another if merging the two side by side leaves both whole.
 from __future__ import annotations
 
 import base64
+import struct
 from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,31 +26,61 @@ from pyspark.sql import functions as F
 from quaywise.llm import frames
 from quaywise.llm.merges import PIECES, merge, pieces
 
-#: Encoded pieces, and verdicts on token pairs, that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+#: Bytes of encoded pieces that a task remembers before it starts to forget, and verdicts on token pairs.
+REMEMBERED, VERDICTS = 24 << 20, 100_000
+#: About what a remembered piece takes besides its own characters.
+ENTRY = 200
+#: Texts that are handed back at once, however many arrive together.
+AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A rank file, and how its tokens came about: the ids of each one's two parts in its last merge.
+
+    Single bytes have no parts (-1); tokens that their own bytes do not merge into never stand in a text (-2).
+    """
+
+    rank_file: bytes
+    parts: np.ndarray
+
+    @property
+    def tokens(self) -> dict[int, bytes]:
+        return token_bytes(self.rank_file)
+
+
+@lru_cache(maxsize=2)
+def vocabulary(rank_file: bytes) -> Vocabulary:
+    """Take every token apart once, where the job is started, so that tasks need not."""
+    tokens = token_bytes(rank_file)
+    ids = {token: i for i, token in tokens.items()}
+    found = np.full((max(ids.values()) + 1, 2), -2, dtype=np.int32)
+    for token, i in ids.items():
+        parts = merge(token, lambda a, b, token=token: None if a + b == token else ids.get(a + b))
+        if len(parts) <= 2:
+            found[i] = [ids[p] for p in parts] if len(parts) == 2 else -1
+    return Vocabulary(rank_file, found)
 
 
 class PrefixEncoder(dict):
     """Maps a piece of text to its ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, known: Vocabulary):
         super().__init__()
-        self.tokens = token_bytes(rank_file)
+        self.tokens = known.tokens
         self.ids = {token: i for i, token in self.tokens.items()}
-        self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
-        #: Each token's two parts in its last merge; tokens that their own bytes do not merge into have none.
         self.parts: dict[int, tuple[int, int]] = {}
         #: Finds all tokens inside a piece, by their ends and then from the longest to the shortest.
         self.inside = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            parts = merge(token, lambda a, b, token=token: None if a + b == token else self.ids.get(a + b))
-            if len(parts) == 2:
-                self.parts[i] = (self.ids[parts[0]], self.ids[parts[1]])
-            if len(parts) <= 2:
-                self.inside.add_word(token.decode("latin-1"), (i, len(token)))
+        for i, (left, right) in enumerate(known.parts.tolist()):
+            if left >= 0:
+                self.parts[i] = (left, right)
+            if left != -2:
+                self.inside.add_word(self.tokens[i].decode("latin-1"), (i, len(self.tokens[i])))
         self.inside.make_automaton()
-        #: What was remembered before the last clearing.
+        #: What was remembered before the last clearing, and the bytes left until the next one.
         self.older: dict[str, bytes] = {}
+        self.room = REMEMBERED
         #: Whether the token in the upper bits can directly be followed by the one in the lower bits.
         self.beside: dict[int, bool] = {}
 
@@ -58,7 +90,7 @@ class PrefixEncoder(dict):
         The merges that made them are undone, latest first. At each step the two symbols at the border must not have had
         an earlier merge with each other than the one that took either of them away.
         """
-        if len(self.beside) > REMEMBERED:
+        if len(self.beside) > VERDICTS:
             self.beside.clear()
         a, b = both >> 32, both & 0xFFFFFFFF
         tokens, ids, parts = self.tokens, self.ids, self.parts
@@ -107,14 +139,13 @@ class PrefixEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.older.get(piece)
-        if packed is not None:
-            self[piece] = packed
-            return packed
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        packed = b"".join(map(self.packed.__getitem__, self.piece_ids(piece.encode("utf-8"))))
+        if packed is None:
+            packed = struct.pack(f"<{len(ids := self.piece_ids(piece.encode('utf-8')))}I", *ids)
         if len(piece) < 100:
+            self.room -= ENTRY + len(packed)
+            if self.room < 0:
+                self.older, self.room = dict(self), REMEMBERED
+                self.clear()
             self[piece] = packed
         return packed
 
@@ -160,13 +191,6 @@ class EditableText:
         self.pieces[first:] = pieces + self.pieces[rest:]
 
 
-@lru_cache(maxsize=2)
-def prefix_encoder(rank_file: bytes) -> PrefixEncoder:
-    """One encoder per worker process and vocabulary, kept between tasks."""
-    return PrefixEncoder(rank_file)
-
-
-@lru_cache(maxsize=2)
 def token_bytes(rank_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
 
@@ -175,34 +199,24 @@ def decoded(packed: bytes, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
-def with_token_ids(df: DataFrame, rank_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add each whole text's token ids as binary: little-endian unsigned 32-bit integers.
+def with_token_ids(df: DataFrame, rank_file: str, text: str = "text", out: str = "token_ids", back: str = "decoded") -> DataFrame:
+    """Add each whole text's token ids, and the bytes that these ids decode to.
 
-    ``rank_file`` is a byte-level BPE rank file, read where the job is started and sent to the tasks (about 1 MB,
-    whatever the corpus). A null or empty text has no ids; repeated rows each get theirs; a column already named
-    ``out`` is replaced.
+    ``out`` holds the ids as little-endian unsigned 32-bit integers, ``back`` what is decoded from them. ``rank_file``
+    is a byte-level BPE rank file, read where the job is started and sent to the tasks (about 1 MB, whatever the
+    corpus); a task forgets the vocabulary when it ends. A null or empty text has no ids; very long texts are encoded
+    whole; repeated rows each get their ids; columns already named ``out`` or ``back`` are replaced.
     """
-    content = df.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary(Path(rank_file).read_bytes()))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = prefix_encoder(content.value)
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = PrefixEncoder(shared.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) if t else b"" for t in texts], dtype="object")
-
-    added = df.withColumn(tmp := frames.spare(df, "_ids"), encode(F.col(frames.quoted(text))))
-    return frames.replaced(added, out).withColumnRenamed(tmp, out)
-
-
-def with_decoded(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """Add the bytes that packed token ids stand for; null ids give no bytes."""
-    content = df.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = token_bytes(content.value)
-        for packed in batches:
-            yield pd.Series([decoded(p, tokens) if p else b"" for p in packed], dtype="object")
+            for start in range(0, len(texts), AT_ONCE):
+                ids = [encoder.encode(t) if t else b"" for t in texts.iloc[start : start + AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [decoded(i, encoder.tokens) for i in ids]}, dtype="object")
 
-    added = df.withColumn(tmp := frames.spare(df, "_decoded"), decode(F.col(frames.quoted(ids))))
-    return frames.replaced(added, out).withColumnRenamed(tmp, out)
+    added = df.withColumn(tmp := frames.spare(df, "_coded"), code(F.col(frames.quoted(text))))
+    rest = frames.replaced(added, out, back)
+    return rest.select("*", F.col(tmp)["ids"].alias(out), F.col(tmp)["decoded"].alias(back)).drop(tmp)

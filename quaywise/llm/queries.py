@@ -41,9 +41,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents and the bytes they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    coded = prefix_bpe.with_decoded(prefix_bpe.with_token_ids(docs, ranks), ranks)
+    coded = prefix_bpe.with_token_ids(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -52,7 +52,7 @@ def test_token_counts_equal_the_library():
 
 def test_prefix_encoding_equals_the_library_after_edits_too():
     raw = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb").read()
-    own = prefix_bpe.prefix_encoder(raw)
+    own = prefix_bpe.PrefixEncoder(prefix_bpe.vocabulary(raw))
     library = tiktoken.Encoding("own", pat_str=r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""", mergeable_ranks=own.ids, special_tokens={})
     rng = random.Random(1)
     for text in TEXTS:
