@@ -34,8 +34,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
-    ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = prefix_bpe.with_decoded(prefix_bpe.with_token_ids(docs, ranks), ranks)
+    coded = prefix_bpe.with_token_ids(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", exact.alias("exact"))
 
