@@ -24,6 +24,8 @@ from quaywise.llm import frames
 BINS = 1 << 15
 SAMPLE, LANDMARKS, RIDGE = 6000, 400, 1e-4
 UNKNOWN = "und"
+#: Score from which a prediction outweighs the language that a document claims.
+CLEAR = 0.9
 AT_ONCE = 64
 
 
@@ -141,12 +143,15 @@ def with_language(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents with a text in some language, with their own columns; missing values of lang are filled in.
+    """The documents with a text in some language, with their own columns; lang is filled in and corrected.
 
-    Learns from the documents that have a lang. If none has, nothing can be told and only texts without letters go.
+    Learns from the documents that have a lang. Texts without a letter, null and empty ones go. A missing lang becomes the
+    predicted one; so does a given one where the prediction is clear (a score of ``CLEAR``) and differs. If no document has
+    a lang, none can be told and only texts without letters go. Repeated rows are treated alike; an empty table stays empty.
     """
-    whole = docs.select(frames.packed(docs).alias("_doc"), "text", "lang")
-    told = with_language(whole, fit(docs.select("text", "lang"))).where(F.col("text").rlike(r"\p{L}"))
-    known = F.coalesce("lang", F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")))
+    model = fit(docs.select("text", "lang"))
+    told = with_language(docs.select(frames.packed(docs).alias("_doc"), "text", "lang"), model)
+    told = told.where(F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}"))
+    known = F.when(F.col("lang").isNull() | (F.col("score") >= CLEAR), F.nullif("lang_pred", F.lit(UNKNOWN))).otherwise(F.col("lang"))
     at = [c.lower() for c in docs.columns].index("lang")
     return frames.restored(told.select(F.col("_doc").withField(f"c{at}", known).alias("_doc")), docs)

@@ -9,6 +9,9 @@ The estimate is refined in concentration steps. A step sorts no rows: it sums th
 moments of each group by narrow classes of distance, and takes classes from the
 nearest on until they hold the wanted share. So a group of any size costs each
 task a few hundred sums.
+
+Few texts say little about their source. Each source's estimate is therefore mixed
+with that of its language, and counts for more the more texts it rests on.
 """
 
 from __future__ import annotations
@@ -40,7 +43,9 @@ WIDER = 1.4
 FAR = 50.0
 FEWEST_WORDS, MOST_REPEATED = 20, 30
 CLASSES_PER_DOUBLING = 8
-MODEL = "grp bigint, centre array<double>, precision array<double>, spread double"
+#: With so many texts a source's own estimate counts as much as that of its language.
+EVEN = 100
+MODEL = "grp bigint, centre array<double>, covariance array<double>, precision array<double>, spread double"
 
 
 def traits(shares) -> F.Column:
@@ -59,10 +64,10 @@ def _distance(x, centre, precision) -> F.Column:
     return sum(((1 if i == j else 2) * precision[k] * gap[i] * gap[j] for k, (i, j) in enumerate(PAIRS)), F.lit(0.0))
 
 
-def _solved(centre: np.ndarray, covariance: np.ndarray) -> tuple[list, list, float]:
-    covariance = covariance + np.eye(P)
-    inverse = np.linalg.inv(covariance)
-    return centre.tolist(), [inverse[i, j] for i, j in PAIRS], float(np.linalg.slogdet(covariance)[1])
+def _solved(centre: np.ndarray, covariance: np.ndarray) -> tuple[list, list, list, float]:
+    wider = covariance + np.eye(P)
+    inverse = np.linalg.inv(wider)
+    return centre.tolist(), [covariance[i, j] for i, j in PAIRS], [inverse[i, j] for i, j in PAIRS], float(np.linalg.slogdet(wider)[1])
 
 
 def _first_guess(groups: pd.DataFrame) -> pd.DataFrame:
@@ -71,7 +76,7 @@ def _first_guess(groups: pd.DataFrame) -> pd.DataFrame:
     for row in groups.itertuples():
         q = np.array([list(getattr(row, f"q{i}")) for i in range(P)], dtype=float)
         out.append((row.grp, *_solved(q[:, 1], np.diag(((q[:, 2] - q[:, 0]) / 1.349) ** 2))))
-    return pd.DataFrame(out, columns=["grp", "centre", "precision", "spread"])
+    return pd.DataFrame(out, columns=["grp", "centre", "covariance", "precision", "spread"])
 
 
 def _concentrated(classes: pd.DataFrame) -> pd.DataFrame:
@@ -86,39 +91,58 @@ def _concentrated(classes: pd.DataFrame) -> pd.DataFrame:
     covariance = np.empty((P, P))
     for i, j in PAIRS:
         covariance[i, j] = covariance[j, i] = moment(f"s{i}_{j}") - centre[i] * centre[j]
-    solved = _solved(centre, np.diag(np.zeros(P)) + WIDER * covariance)
-    return pd.DataFrame([(classes["grp"].iloc[0], *solved)], columns=["grp", "centre", "precision", "spread"])
+    solved = _solved(centre, WIDER * covariance)
+    return pd.DataFrame([(classes["grp"].iloc[0], *solved)], columns=["grp", "centre", "covariance", "precision", "spread"])
+
+
+def _mixed(sources: pd.DataFrame) -> pd.DataFrame:
+    """The estimate of each source, moved towards that of its language the more, the fewer texts it has."""
+    out = []
+    for row in sources.itertuples():
+        own = row.n / (row.n + EVEN)
+        mix = lambda a, b, own=own: own * np.array(a, dtype=float) + (1 - own) * np.array(b, dtype=float)
+        covariance = np.empty((P, P))
+        for (i, j), value in zip(PAIRS, mix(row.covariance, row.wide_covariance), strict=True):
+            covariance[i, j] = covariance[j, i] = value
+        centre, _, precision, _ = _solved(mix(row.centre, row.wide_centre), covariance)
+        out.append((row.lang, row.source, centre, precision))
+    return pd.DataFrame(out, columns=["lang", "source", "centre", "precision"])
+
+
+def _tighter(rows: DataFrame, model: DataFrame, tolerance: float) -> DataFrame:
+    """One concentration step: the new estimate of groups that it makes tighter, the old one of the others."""
+    sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(P)]
+    sums += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"s{i}_{j}") for i, j in PAIRS]
+    near = rows.join(model, "grp").withColumn("d", _distance(F.col("x"), F.col("centre"), F.col("precision")))
+    step = F.floor(F.log2(F.greatest("d", F.lit(0.0)) + 0.01) * CLASSES_PER_DOUBLING).cast("int")
+    classes = near.groupBy("grp", step.alias("step")).agg(F.count("*").alias("n"), *sums)
+    new = classes.groupBy("grp").applyInPandas(_concentrated, MODEL)
+    names = [c for c in new.columns if c != "grp"]
+    both = model.select("grp", F.struct(*names).alias("old")).join(new.select("grp", F.struct(*names).alias("new")), "grp")
+    better = F.col("new.spread") < F.col("old.spread") - tolerance
+    return both.select("grp", F.when(better, F.col("new")).otherwise(F.col("old")).alias("best"), better.alias("moved")).select("grp", "best.*", "moved")
 
 
-def fit(stats: DataFrame, least: int = 100, tolerance: float = 0.01, steps: int = 25) -> DataFrame:
+def fit(stats: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Fit the estimates; ``stats`` is a stored table of (lang, source, x) with x from ``traits``.
 
-    Returns (lang, source, centre, precision) for every language and source, nulls being values of their own. Sources
-    with fewer than ``least`` texts share one estimate per language. Concentration steps go on until no group's
-    log-determinant moves by more than ``tolerance``; each one can only tighten the estimate, so ``steps`` bounds the
-    time, and not which rows count.
+    Returns (lang, source, centre, precision) for every language and source, nulls being values of their own.
+    Concentration steps go on as long as one lowers some group's log-determinant by more than ``tolerance``; it cannot
+    fall below 0, so they end.
     """
-    sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    alone = F.when(F.col("n") >= least, F.xxhash64("lang", "source", F.lit("own"))).otherwise(F.xxhash64("lang", F.lit("rest")))
-    groups = frames.saved(sizes.select("lang", "source", alone.alias("grp")), "outlier-groups")
-    same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    rows = frames.saved(stats.join(groups, same(stats, groups)).select("grp", "x"), "outlier-traits")
+    own, wide = F.xxhash64("lang", "source", F.lit("own")).alias("grp"), F.xxhash64("lang", F.lit("language")).alias("wide")
+    groups = frames.saved(stats.groupBy("lang", "source").agg(F.count("*").alias("n")).select("lang", "source", "n", own, wide), "outlier-groups")
+    rows = frames.saved(stats.select(F.explode(F.array(own, wide)).alias("grp"), "x"), "outlier-traits")
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(P)]
     guess = rows.groupBy("grp").agg(*quartiles)
     model = frames.saved(guess.mapInPandas(lambda it: map(_first_guess, it), MODEL), "outlier-model")
-    sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(P)]
-    sums += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"s{i}_{j}") for i, j in PAIRS]
-    for _ in range(steps):
-        near = rows.join(model, "grp").withColumn("d", _distance(F.col("x"), F.col("centre"), F.col("precision")))
-        step = F.floor(F.log2(F.greatest("d", F.lit(0.0)) + 0.01) * CLASSES_PER_DOUBLING).cast("int")
-        classes = near.groupBy("grp", step.alias("step")).agg(F.count("*").alias("n"), *sums)
-        tighter = frames.saved(classes.groupBy("grp").applyInPandas(_concentrated, MODEL), "outlier-model")
-        moved = tighter.join(model.select("grp", F.col("spread").alias("was")), "grp")
-        moved = moved.agg(F.max(F.abs(F.col("spread") - F.col("was")))).first()[0]
-        model = tighter
-        if moved is None or moved <= tolerance:
-            break
-    return groups.join(model, "grp").select("lang", "source", "centre", "precision")
+    moved = True
+    while moved:
+        step = frames.saved(_tighter(rows, model, tolerance), "outlier-model")
+        moved, model = not step.where("moved").isEmpty(), step.drop("moved")
+    language = model.select(F.col("grp").alias("wide"), F.col("centre").alias("wide_centre"), F.col("covariance").alias("wide_covariance"))
+    sources = groups.join(model, "grp").join(language, "wide").select("lang", "source", "n", "centre", "covariance", "wide_centre", "wide_covariance")
+    return sources.mapInPandas(lambda it: map(_mixed, it), "lang string, source string, centre array<double>, precision array<double>")
 
 
 def judged(stats: DataFrame, model: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.llm import frames, interpolation, language, near_duplicates, outliers, phrases, prefix_bpe, quality, sharding, token_counts
+from quaywise.llm import collocations, frames, interpolation, language, near_duplicates, outliers, phrases, prefix_bpe, quality, search, sharding, token_counts
 from quaywise.llm.statistics import COUNTS, measured
 
 SHARDS = 16
@@ -101,3 +101,13 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of copies and near copies of every document, named by its smallest id."""
     return near_duplicates.with_class(table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
