@@ -20,7 +20,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order_cols, name: str = "rank", kind: str = "int") -> DataFrame:
     """1-based row number over a total order, computed in parallel.
 
     Rows are range-partitioned by the order, numbered within each partition,
@@ -39,6 +39,17 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFram
     ).select("_part", "_offset")
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast(kind))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_neighbour(df: DataFrame, order_cols, columns, name: str, step: int = 1) -> DataFrame:
+    """Add ``name``: a struct of ``columns`` of the row ``step`` places further on in a total order (or back, if negative).
+
+    NULL where there is no such row. Also adds ``place``, the row's own place from 1. Rows are matched by place, so a group
+    that holds a large share of all rows is spread over as many tasks as any other.
+    """
+    placed = global_row_number(df, order_cols, "place", "bigint")
+    other = placed.select((F.col("place") - step).alias("place"), F.struct(*columns).alias(name))
+    return placed.join(other, "place", "left")

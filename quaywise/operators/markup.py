@@ -215,6 +215,15 @@ def captain_raw_col() -> Column:
     return F.coalesce(F.col("badge_hit"), F.nullif(F.col("badge_first"), F.lit("")))
 
 
+def clean_key(c: Column) -> Column:
+    """Drop outer whitespace, then trailing colons and what whitespace stood before them."""
+    return strip_ws(F.rtrim(strip_ws(c), F.lit(":")))
+
+
+def clean_value(c: Column) -> Column:
+    return strip_ws(c)
+
+
 def clean_name(c: Column) -> Column:
     """Drop captain role labels, then strip ' :,-' and whitespace; NULL is ''."""
     out = F.coalesce(c, F.lit(""))

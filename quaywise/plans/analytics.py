@@ -42,7 +42,7 @@ def approval_latency(spark: SparkSession, root: str) -> DataFrame:
 def current_calls(spark: SparkSession, root: str) -> DataFrame:
     """Per call's current page: title, schedule, attributes (narrow columns)."""
     pages = read_table(spark, root, "detail_pages")
-    df = C.extracted(P.parsed(pages)).drop("services")
+    df = C.extracted(P.stored(spark, root)).drop("services")
     cols = df.select(
         "page_id", "call_id", "port", "title", *C.header_cols(), *C.particulars_cols()[:3],
     )
@@ -65,14 +65,14 @@ def port_stay_hours(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _vessel_name():
+def vessel_name():
     return F.upper(collapse_ws(F.col("vessel")))
 
 
 def vessel_call_history(spark: SparkSession, root: str) -> DataFrame:
     """Calls, first and last arrival and ports per normalised vessel name."""
     calls = current_calls(spark, root).where(F.col("title").isNotNull())
-    named = calls.select("call_id", "port", "eta", _vessel_name().alias("name")).where(F.col("name") != "")
+    named = calls.select("call_id", "port", "eta", vessel_name().alias("name")).where(F.col("name") != "")
     eta = F.when(F.col("eta") != "", F.col("eta"))
     return named.groupBy("name").agg(
         F.count_distinct("call_id").alias("n_calls"),
@@ -202,7 +202,7 @@ def distinct_vessels_approx(spark: SparkSession, root: str) -> DataFrame:
 def gt_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of gross tonnage per port."""
     pages = read_table(spark, root, "detail_pages")
-    df = M.with_key_values(P.parsed(pages), 0, "kv0").select("page_id", "call_id", "port", *C.particulars_cols())
+    df = M.with_key_values(P.stored(spark, root), 0, "kv0").select("page_id", "call_id", "port", *C.particulars_cols())
     df = P.restrict_to_current(df, pages)
     gt = df.where(F.col("gt").rlike("^[0-9]+$")).select("port", F.col("gt").try_cast("long").alias("gt"))
     gt = gt.where(F.col("gt").isNotNull())
@@ -230,7 +230,7 @@ def call_service_timeline(spark: SparkSession, root: str) -> DataFrame:
     NULL for the first service and when either request time does not parse.
     """
     pages = read_table(spark, root, "detail_pages")
-    df = P.parsed(pages).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
+    df = P.stored(spark, root).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
     df = df.select(
         "page_id", "call_id", "port",
         F.transform("s", lambda x, i: F.struct(
@@ -264,7 +264,7 @@ def service_wait_by_port(spark: SparkSession, root: str) -> DataFrame:
     approximate (rank error at most n / 10,000).
     """
     pages = read_table(spark, root, "detail_pages")
-    df = P.parsed(pages).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
+    df = P.stored(spark, root).select("page_id", "call_id", "port", M.service_rows_col().alias("s"))
     pairs = F.filter(
         F.transform("s", lambda x, i: F.struct(
             F.get(F.col("s"), i - 1)["service"].alias("from_service"),

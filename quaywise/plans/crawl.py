@@ -285,8 +285,7 @@ def failed_listing_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """For calls fetched successfully more than once, first versus current service log."""
-    pages = read_table(spark, root, "detail_pages")
-    counted = P.parsed(pages).select(
+    counted = P.stored(spark, root).select(
         "call_id", "page_id", "fetched_at", F.size(P.M.service_rows_col()).alias("n_services")
     )
     order = F.struct("fetched_at", "page_id")
@@ -311,20 +310,19 @@ def _norm_name(c: Column) -> Column:
     return F.upper(collapse_ws(c))
 
 
-def current_titles(pages: DataFrame) -> DataFrame:
+def current_titles(spark: SparkSession, root: str) -> DataFrame:
     """(page_id, call_id, port, title) of each call's current page that has a title."""
-    titled = P.parsed(pages).select("page_id", "call_id", "port", P.M.title_col().alias("title"))
-    return P.restrict_to_current(titled.where(F.col("title").isNotNull()), pages)
+    titled = P.stored(spark, root).select("page_id", "call_id", "port", P.M.title_col().alias("title"))
+    return P.restrict_to_current(titled.where(F.col("title").isNotNull()), read_table(spark, root, "detail_pages"))
 
 
 def listing_vessel_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Listed calls whose listed vessel differs from the vessel on the current page."""
     listings = read_table(spark, root, "listings")
-    pages = read_table(spark, root, "detail_pages")
     items = listing_items(listings).where(F.col("call_id").isNotNull() & (F.col("call_id") != ""))
     listed = items.select("call_id", F.col("vessel").alias("listed_vessel")).distinct()
     _, vessel = P.M.split_title(F.col("title"))
-    page = current_titles(pages).select("call_id", vessel.alias("page_vessel"))
+    page = current_titles(spark, root).select("call_id", vessel.alias("page_vessel"))
     both = listed.join(page, "call_id")
     differs = ~_norm_name(F.col("listed_vessel")).eqNullSafe(_norm_name(F.col("page_vessel")))
     return both.where(differs).select("call_id", "listed_vessel", "page_vessel").distinct()

@@ -39,7 +39,7 @@ def port_network_rank(spark: SparkSession, root: str) -> DataFrame:
 def vessel_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Vessel names grouped when their calls share an IMO number or call sign."""
     pages = read_table(spark, root, "detail_pages")
-    df = C.extracted(P.parsed(pages)).where(F.col("title").isNotNull())
+    df = C.extracted(P.stored(spark, root)).where(F.col("title").isNotNull())
     _, vessel = P.M.split_title(F.col("title"))
     calls = df.select(
         "page_id", "call_id",

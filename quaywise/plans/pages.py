@@ -1,7 +1,7 @@
 """Page-level extraction jobs over stored detail pages.
 
-Each page is parsed once (``parsed``), then every rule is a Column expression
-over the parsed arrays. Jobs that ask about the *current* page of each call
+Each page is parsed once and kept in a table (``stored``); every rule is a Column
+expression over the parsed arrays. Jobs that ask about the *current* page of each call
 restrict narrow, already-extracted rows to the current page ids, so page
 bodies are never shuffled.
 """
@@ -10,68 +10,50 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaywise.functions.ranking import global_row_number
 from quaywise.operators import markup as M
-from quaywise.operators.calls import legs_col, particulars_cols, work_order_cols
-from quaywise.session import run_dir, widen
+from quaywise.operators.calls import extracted, legs_col, particulars_cols, work_order_cols
+from quaywise.session import run_dir, standing_table, widen
 from quaywise.sources.sinks import write_csv
-from quaywise.sources.stored import accept_responses, current_fetch_ids, read_table
+from quaywise.sources.stored import DETAIL_PAGES_SCHEMA, accept_responses, current_fetch_ids, read_table
 
 PAGE_KEYS = ("page_id", "call_id", "port", "fetched_at")
-
+PARSED_SCHEMA = T.StructType([f for f in DETAIL_PAGES_SCHEMA if f.name in PAGE_KEYS] + M.PARSED_FIELDS)
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Accepted fetches, parsed: page keys plus the parsed arrays.
+    """Accepted fetches, parsed map-side: page keys plus the parsed arrays."""
+    return M.parse_pages(widen(accept_responses(pages).select(*PAGE_KEYS, "html")))
+
+
+def extend_parsed(pages: DataFrame, path: str) -> DataFrame:
+    """Parse the accepted fetches whose page_id the stored table at ``path`` lacks, add them to it, and return it whole.
 
-    A plain scan of a stored page table of at most ``CACHE_MAX_BYTES`` is
-    parsed once per session and kept (memory, then local disk) for every job
-    that reads the same files; the lineage stays, so a lost executor's share is
-    parsed again. Larger tables are parsed map-side by each job, which needs no
-    shuffle and no cache space.
+    A fetch never changes once it is stored, so no page is parsed twice, and adding fetches in any batches gives the same
+    rows. Only page ids are compared; pages that are not new are never read. One job at a time may extend a table.
     """
-    key = _scan_key(pages)
-    if key is not None and key in _PARSED:
-        return _PARSED[key]
-    acc = accept_responses(pages).select(*PAGE_KEYS, "html")
-    out = M.parse_pages(widen(acc))
-    if key is not None and sum(size for _, _, size in key[1]) <= CACHE_MAX_BYTES:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        _PARSED[key] = out
-    return out
-
-
-CACHE_MAX_BYTES = 8 << 30
-_PARSED = {}
-
-
-def _scan_key(pages: DataFrame):
-    """Identity of an unfiltered stored-table scan: its files and their versions."""
-    plan = pages._jdf.queryExecution().analyzed()
-    if plan.nodeName() != "Relation" and "LogicalRelation" not in plan.getClass().getName():
-        return None
-    files = tuple(sorted(pages.inputFiles()))
-    if not files:
-        return None
-    fs = pages.sparkSession._jvm.org.apache.hadoop.fs
-    conf = pages.sparkSession._jsc.hadoopConfiguration()
-    stamps = []
-    for f in files:
-        path = fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        stamps.append((f, status.getModificationTime(), status.getLen()))
-    return (pages.sparkSession.sparkContext.applicationId, tuple(stamps))
-
-
-def release_parsed() -> None:
-    """Drop every cached parsed page table."""
-    for df in _PARSED.values():
-        df.unpersist()
-    _PARSED.clear()
+    spark = pages.sparkSession
+    new = accept_responses(pages)
+    try:
+        known = spark.read.schema(PARSED_SCHEMA).parquet(path).select("page_id")
+    except AnalysisException:  # nothing has been stored there yet
+        known = None
+    if known is not None:
+        missing = new.select("page_id").distinct().join(known, "page_id", "left_anti")
+        new = None if missing.isEmpty() else pages.join(missing, "page_id", "left_semi").select(*pages.columns)
+    if new is not None:
+        parsed(new).write.mode("append").parquet(path)
+    return spark.read.schema(PARSED_SCHEMA).parquet(path)
+
+
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed pages of the stored fetches, kept as a table in the shared folder and extended by what is new."""
+    return extend_parsed(_pages(spark, root), standing_table(spark, root, "parsed_pages"))
 
 
 def restrict_to_current(rows: DataFrame, pages: DataFrame) -> DataFrame:
@@ -88,12 +70,12 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 def page_text(spark: SparkSession, root: str, sep: str = " | ") -> DataFrame:
     """Each accepted page's visible text nodes joined by ``sep``."""
-    return parsed(_pages(spark, root)).select("page_id", M.page_text_col(sep).alias("text"))
+    return stored(spark, root).select("page_id", M.page_text_col(sep).alias("text"))
 
 
 def table_cells(spark: SparkSession, root: str) -> DataFrame:
     """One row per th/td cell of every table, with table, row and cell positions."""
-    p = parsed(_pages(spark, root))
+    p = stored(spark, root)
     return (
         p.select("page_id", F.posexplode("tables").alias("table_pos", "t"))
         .select("page_id", "table_pos", F.posexplode("t.rows").alias("row_pos", "r"))
@@ -111,7 +93,7 @@ def table_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def page_title(spark: SparkSession, root: str, marker: str = M.TITLE_MARKER) -> DataFrame:
     """Call title of each page; pages with no marker anywhere give no row."""
-    p = parsed(_pages(spark, root))
+    p = stored(spark, root)
     return p.select("page_id", M.title_col(marker).alias("title")).where(F.col("title").isNotNull())
 
 
@@ -127,12 +109,12 @@ def attributes(parsed_pages: DataFrame, table_index: int = 0) -> DataFrame:
 
 def vessel_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Key/value pairs of each page's first table, one row per distinct key."""
-    return attributes(parsed(_pages(spark, root)), 0)
+    return attributes(stored(spark, root), 0)
 
 
 def schedule_fields(spark: SparkSession, root: str) -> DataFrame:
     """ETA and ETD of each page from its schedule table, values or free text."""
-    df = M.with_key_values(parsed(_pages(spark, root)), 1, "kv1")
+    df = M.with_key_values(stored(spark, root), 1, "kv1")
     return df.select(
         "page_id",
         M.schedule_field("kv1", "ETA").alias("eta"),
@@ -152,31 +134,48 @@ def service_rows_of(parsed_pages: DataFrame, keys=("page_id",)) -> DataFrame:
 
 def service_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every service log row of each accepted page, with its position."""
-    return service_rows_of(parsed(_pages(spark, root)))
+    return service_rows_of(stored(spark, root))
 
 
 def current_service_rows(spark: SparkSession, root: str) -> DataFrame:
     """Service rows of each call's current page, with call id and port."""
     pages = _pages(spark, root)
-    rows = service_rows_of(parsed(pages), keys=("page_id", "call_id", "port"))
+    rows = service_rows_of(stored(spark, root), keys=("page_id", "call_id", "port"))
     return restrict_to_current(rows, pages)
 
 
 def captain_names(spark: SparkSession, root: str) -> DataFrame:
     """The captain badge of each page, cleaned to the bare name."""
-    p = parsed(_pages(spark, root))
+    p = stored(spark, root)
     return p.select("page_id", M.clean_name(M.captain_raw_col()).alias("captain"))
 
 
+def page_content(parsed_pages: DataFrame) -> DataFrame:
+    """What each page says: title, captain, schedule, attribute pairs and services, older fetches of a call included."""
+    df = extracted(parsed_pages)
+    pairs = lambda entries: F.transform(entries, lambda e: F.struct(e["k"].alias("attr_key"), e["v"].alias("attr_value")))
+    services = F.transform("services", lambda s: F.struct(*[s[f].alias(f) for f in M.SERVICE_FIELDS]))
+    return df.select(
+        *PAGE_KEYS, "title", M.clean_name(M.captain_raw_col()).alias("captain"),
+        M.schedule_field("kv1", "ETA").alias("eta"), M.schedule_field("kv1", "ETD").alias("etd"),
+        pairs("kv0").alias("vessel_pairs"), pairs("kv1").alias("schedule_pairs"), services.alias("services"),
+    )
+
+
+def parsed_page_store(spark: SparkSession, root: str) -> DataFrame:
+    """The content of every accepted fetch, from the table that later runs extend."""
+    return page_content(stored(spark, root))
+
+
 def vessel_particulars(spark: SparkSession, root: str) -> DataFrame:
     """Flag, call sign, IMO, GT, DWT, maximum draught and beam of each page."""
-    df = M.with_key_values(parsed(_pages(spark, root)), 0, "kv0")
+    df = M.with_key_values(stored(spark, root), 0, "kv0")
     return df.select("page_id", *particulars_cols())
 
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Arrival and departure statuses of each page, in page order."""
-    df = parsed(_pages(spark, root)).withColumn("services", M.service_rows_col())
+    df = stored(spark, root).withColumn("services", M.service_rows_col())
     return df.select(
         "page_id",
         M.statuses_col("services", "arrival").alias("arrival_statuses"),
@@ -191,7 +190,7 @@ FIRST_SERVICE_FIELDS = (
 
 def first_service(spark: SparkSession, root: str) -> DataFrame:
     """First arrival and first departure service of each page, by position."""
-    df = parsed(_pages(spark, root)).withColumn("services", M.service_rows_col())
+    df = stored(spark, root).withColumn("services", M.service_rows_col())
     df = df.withColumn("arr", M.first_of_phase("services", "arrival")).withColumn(
         "dep", M.first_of_phase("services", "departure")
     )
@@ -201,7 +200,7 @@ def first_service(spark: SparkSession, root: str) -> DataFrame:
 
 def unpivot_legs(spark: SparkSession, root: str) -> DataFrame:
     """Each titled page's legs with their work-order fields."""
-    df = parsed(_pages(spark, root)).withColumn("title", M.title_col()).where(F.col("title").isNotNull())
+    df = stored(spark, root).withColumn("title", M.title_col()).where(F.col("title").isNotNull())
     df = df.withColumn("services", M.service_rows_col())
     df = df.select("page_id", F.posexplode(legs_col()).alias("leg_pos", "l"))
     return df.select(
@@ -259,7 +258,7 @@ def records_of(parsed_pages: DataFrame, table_index: int = 0) -> DataFrame:
 
 def table_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of each accepted page's first table, keyed by header or column position."""
-    return records_of(parsed(_pages(spark, root)))
+    return records_of(stored(spark, root))
 
 
 def key_union_of(attrs: DataFrame, key_col: str = "attr_key", pos_col: str = "attr_pos") -> DataFrame:
@@ -278,7 +277,7 @@ def key_union_of(attrs: DataFrame, key_col: str = "attr_key", pos_col: str = "at
 
 def key_union(spark: SparkSession, root: str) -> DataFrame:
     """Distinct vessel attribute keys across all pages, in first-seen order."""
-    return key_union_of(attributes(parsed(_pages(spark, root)), 0))
+    return key_union_of(attributes(stored(spark, root), 0))
 
 
 def write_records_of(records: DataFrame, json_path: str, csv_path: str) -> DataFrame:
@@ -309,7 +308,7 @@ def write_records(spark: SparkSession, root: str) -> DataFrame:
     """First-table records of every page written as JSON and as CSV."""
     out = run_dir(spark, "records")
     return write_records_of(
-        records_of(parsed(_pages(spark, root))),
+        records_of(stored(spark, root)),
         posixpath.join(out, "json"),
         posixpath.join(out, "csv"),
     )

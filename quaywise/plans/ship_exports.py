@@ -5,7 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaywise.functions.text import collapse_ws
+from quaywise.operators.markup import clean_key, clean_value
 from quaywise.operators.nested import explode_leaves, flatten_column
 from quaywise.plans.exports import read_string_csv
 from quaywise.session import run_dir
@@ -42,3 +45,20 @@ def repair_ship_csv(spark: SparkSession, root: str) -> DataFrame:
     """The stored ship export with ship_info expanded, written as CSV."""
     target = posixpath.join(run_dir(spark, "ship_csv"), "repaired")
     return repair(read_table(spark, root, "ship_exports"), target)
+
+
+def register_of(exports: DataFrame) -> DataFrame:
+    """Each vessel's attributes with their newest values; ``exports`` has vessel, exported_at and ship_info.
+
+    Keys and values are cleaned; vessel names that differ in case and spacing are one. Of values exported at the same time
+    the greatest counts, so that neither repeated rows nor their order matter.
+    """
+    leaves = explode_leaves(exports.where("vessel is not null"), "ship_info", ("vessel", "exported_at"))
+    named = leaves.select(F.upper(collapse_ws(F.col("vessel"))).alias("name"), clean_key(F.col("path")).alias("attribute"), clean_value(F.col("value")).alias("value"), "exported_at")
+    newest = named.where("name != ''").groupBy("name", "attribute").agg(F.max(F.struct("exported_at", "value")).alias("newest"), F.count_distinct("value").alias("n_values"))
+    return newest.select("name", "attribute", "newest.value", "newest.exported_at", "n_values")
+
+
+def ship_register(spark: SparkSession, source: str) -> DataFrame:
+    """A register of vessel attributes from a raw CSV export."""
+    return register_of(read_string_csv(spark, source, required=("vessel", "exported_at", "ship_info")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 import uuid
@@ -33,6 +34,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def standing_table(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table ``name``, derived from the stored tables in ``root``, is kept from run to run."""
+    source = hashlib.md5(posixpath.normpath(root).encode()).hexdigest()[:12]
+    return posixpath.join(shared_dir(spark), "tables", f"{name}-{source}")
+
+
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
