@@ -193,6 +193,27 @@ def test_quoted_messages_form_a_conversation(spark):
     assert got[2].body == second and got[3].body == "I do."
 
 
+def places(spark, rows, schema="id long, text string, at long"):
+    found = quotations.linked(spark.createDataFrame(rows, schema), "id", "at").collect()
+    return {r.id: (r.parent, r.conversation, r.depth) for r in found}
+
+
+def test_messages_with_repeated_keys_do_not_quote_in_a_circle(spark):
+    """The messages are made up for this test."""
+    rows = [(1, "Red fish swim.", 1), (1, "> Blue birds fly.\nYes.", 9), (2, "Blue birds fly.", 5), (2, "> Red fish swim.\nNo.", 3), (2, "> Red fish swim.\nNo.", 3), (None, "Red fish swim.", 0), (3, None, None)]
+    assert places(spark, rows) == {1: (None, 1, 0), 2: (1, 1, 1), 3: (None, 3, 0), None: (None, None, 0)}
+    assert places(spark, []) == {}
+
+
+def test_partly_quoted_paragraphs_and_shared_texts_find_their_original(spark):
+    """The messages are made up: 3 quotes one line of a paragraph; 13 and 23 quote an equal short text out of two conversations."""
+    rows = [(1, "We sail at noon.\nBring warm clothes.\nThe pier is closed.", 1), (3, "A, Monday:\n> Bring warm clothes.\nHow warm?", 3)]
+    for k, topic in ((10, "Shall we paint the boat?"), (20, "Is the harbour open?")):
+        rows += [(k + 1, topic, k + 1), (k + 2, f"> {topic}\nYes.", k + 2), (k + 3, f"They said:\n> > {topic}\n> Yes.\nGood.", k + 3)]
+    found = places(spark, rows)
+    assert found[3] == (1, 1, 1) and found[13] == (12, 11, 2) and found[23] == (22, 21, 2)
+
+
 def test_pipeline_stages_chain(spark, docs, empty, tmp_path):
     spark.createDataFrame([("a", docs.where("doc_id = 7").first().text)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for start in (docs, empty):
