@@ -192,10 +192,13 @@ def pilotage_without_order_no(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_vessels_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct listed vessels per port and month (mergeable HLL sketch)."""
+    """Approximate distinct listed vessels per port and month (mergeable HLL sketch).
+
+    Sketches leave out empty strings, so every name gets a character in front.
+    """
     items = listing_items(read_table(spark, root, "listings"))
     items = items.where((F.col("call_id") != "") & F.col("vessel").isNotNull())
-    sketches = items.groupBy("port", "year", "month").agg(F.hll_sketch_agg("vessel", HLL_LG_K).alias("sk"))
+    sketches = items.groupBy("port", "year", "month").agg(F.hll_sketch_agg(F.concat(F.lit("="), "vessel"), HLL_LG_K).alias("sk"))
     return sketches.select("port", "year", "month", F.hll_sketch_estimate("sk").alias("n_vessels_approx"))
 
 

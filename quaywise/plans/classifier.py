@@ -4,12 +4,16 @@ Exact allow-list matching misses spellings of listed operators (other case,
 extra spaces, a new branch name). Distinct verifier spellings on current pages
 are normalised; a normalised spelling is a positive example when a listed name
 normalises to it. A logistic regression over word and word-pair features
-scores every spelling, and unlisted spellings with a high score are flagged as
-allow-list gaps.
+scores every unlisted spelling, and those with a high score are flagged as
+allow-list gaps. Names are dealt into folds, and each is scored by a model of the
+other folds, so that none is judged by a model that learned its own label.
 """
 
 from __future__ import annotations
 
+import posixpath
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
@@ -20,10 +24,12 @@ from pyspark.sql import functions as F
 from quaywise.functions.text import collapse_ws
 from quaywise.operators.classify import SCRAPER_LIST, allow_list
 from quaywise.plans.pages import current_service_rows
+from quaywise.session import run_dir
 from quaywise.sources.stored import read_table
 
 FEATURES = 1 << 16
 THRESHOLD = 0.5
+FOLDS = 5
 
 
 def normalise(c):
@@ -56,15 +62,25 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("p_state_operator", vector_to_array("probability")[1])
 
 
+def fold(norm) -> F.Column:
+    return F.pmod(F.xxhash64(norm), F.lit(FOLDS))
+
+
+def out_of_sample(names: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Score ``names`` (with a column norm), each by a model fitted to the labelled names of the other folds."""
+    scored = [score(fit(labelled.where(fold("norm") != i)), names.where(fold("norm") == i)) for i in range(FOLDS)]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def verifier_operator_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Unlisted verifier spellings with the model's probability of being the state operator."""
+    """Unlisted verifier spellings with the probability of being the state operator, from models that did not see them."""
     rows = current_service_rows(spark, root).where(F.col("verifier") != "")
     allowed = allow_list(read_table(spark, root, "verifier_lists"), SCRAPER_LIST)
-    spellings = rows.groupBy("verifier").agg(F.count(F.lit(1)).alias("n_rows"))
-    model = fit(training_set(spellings, allowed))
+    stored = posixpath.join(run_dir(spark, "verifier_names"), "spellings")
+    rows.groupBy("verifier").agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(stored)
+    spellings = spark.read.parquet(stored)
     unlisted = spellings.join(allowed, "verifier", "left_anti").withColumn("norm", normalise(F.col("verifier")))
-    scored = score(model, unlisted)
-    return scored.select(
+    return out_of_sample(unlisted, training_set(spellings, allowed)).select(
         "verifier", "norm", "n_rows", "p_state_operator",
         (F.col("p_state_operator") >= THRESHOLD).alias("flagged"),
     )

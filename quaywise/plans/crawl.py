@@ -10,16 +10,18 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaywise.functions.text import collapse_ws
 from quaywise.plans import pages as P
-from quaywise.session import run_dir
+from quaywise.session import run_dir, standing_table
 from quaywise.sources.sinks import write_partitioned
 from quaywise.sources.stored import (
     DEFAULT_SCOPES,
+    DETAIL_PAGES_SCHEMA,
     accept_responses,
     accepted,
     current_pages,
@@ -192,30 +194,53 @@ def failed_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def upsert_page_store(spark: SparkSession, fetches: DataFrame, new_store_path: str, failed_path: str, store_path=None) -> DataFrame:
-    """Write the merged store to a new location and append failed fetches apart.
+STORE_COLUMNS = ("call_id", "page_id", "port", "fetched_at", "html")
+STORE_SCHEMA = T.StructType([DETAIL_PAGES_SCHEMA[c] for c in STORE_COLUMNS])
 
-    The previous store at ``store_path`` is read, never overwritten, so a
-    failed run leaves it intact.
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that earlier runs may have written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _newest(fetches: DataFrame) -> DataFrame:
+    """The newest (fetched_at, page_id) of each call, from narrow columns."""
+    best = F.max(F.struct("fetched_at", "page_id")).alias("best")
+    return fetches.groupBy("call_id").agg(best).select("call_id", "best.fetched_at", "best.page_id")
+
+
+def read_page_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current page of each call; pages that newer ones have replaced stay in the table, unseen."""
+    pages = _stored(spark, path, STORE_SCHEMA)
+    return pages.join(_newest(pages), ["call_id", "fetched_at", "page_id"], "left_semi").select(*STORE_COLUMNS)
+
+
+def upsert_page_store(spark: SparkSession, fetches: DataFrame, store_path: str, failed_path: str) -> DataFrame:
+    """Merge fetches into the page store at ``store_path`` and record failed ones apart.
+
+    Winners are chosen on narrow keys: a call's newest accepted fetch, if the store holds no newer one. Only their pages are
+    read and appended, so a run costs what it changes, and running it again changes nothing. A failed fetch never replaces a
+    page. One run at a time may extend a store.
     """
-    if store_path is not None and posixpath.normpath(store_path) == posixpath.normpath(new_store_path):
-        raise ValueError("the new page store must not overwrite the store being read")
-    store = spark.read.parquet(store_path) if store_path else None
-    merged = merge_page_store(store, fetches)
-    merged.repartition("call_id").write.mode("overwrite").parquet(new_store_path)
-    failed_fetches(fetches).write.mode("append").parquet(failed_path)
-    return spark.read.parquet(new_store_path)
+    held = _newest(_stored(spark, store_path, STORE_SCHEMA)).select("call_id", F.struct("fetched_at", "page_id").alias("held"))
+    best = _newest(accept_responses(fetches)).join(held, "call_id", "left")
+    winners = best.where(F.col("held").isNull() | (F.struct("fetched_at", "page_id") > F.col("held"))).drop("held")
+    keys = ["call_id", "fetched_at", "page_id"]
+    pages = accept_responses(fetches).select(*STORE_COLUMNS).join(winners, keys, "left_semi").dropDuplicates(keys)
+    pages.write.mode("append").parquet(store_path)
+    failed = failed_fetches(fetches)
+    failed.join(_stored(spark, failed_path, failed.schema).select("page_id"), "page_id", "left_anti").write.mode("append").parquet(failed_path)
+    return read_page_store(spark, store_path)
 
 
 def page_store_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current page per call, merged into a fresh store from all stored fetches."""
-    out = run_dir(spark, "page_store")
+    """Current page per call, merged from all stored fetches into the store that earlier runs left."""
     return upsert_page_store(
-        spark,
-        read_table(spark, root, "detail_pages"),
-        posixpath.join(out, "store"),
-        posixpath.join(out, "failed"),
-    ).select("call_id", "page_id", "port", "fetched_at", "html")
+        spark, read_table(spark, root, "detail_pages"), standing_table(spark, root, "page_store"), standing_table(spark, root, "failed_fetches")
+    )
 
 
 def _last_status(pages: DataFrame) -> DataFrame:

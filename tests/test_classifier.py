@@ -37,3 +37,15 @@ def test_variant_spellings_are_flagged(spark):
     p = {r.verifier: r.p_state_operator for r in scored.collect()}
     assert p["pt  nusa ports (persero)"] > 0.5
     assert p["CV LAUT JAYA"] < 0.5
+
+
+def test_a_branch_is_flagged_by_models_that_did_not_see_it(spark):
+    """Made-up operators: branches of one are listed but for one, which other folds know nothing about."""
+    branches = [f"PT NUSA PORTS Cab. {place}" for place in "Timur Barat Utara Selatan Tengah Hulu Hilir Muara Tanjung Teluk".split()]
+    others = [f"{kind} {name}" for kind in ("CV", "KOPERASI", "PT PANDU") for name in "LAUT OMBAK ANGIN KARANG".split()]
+    allowed = spark.createDataFrame([(b,) for b in branches[1:]], "verifier string")
+    seen = spark.createDataFrame([(v,) for v in branches + others], "verifier string")
+    names = seen.join(allowed, "verifier", "left_anti").withColumn("norm", classifier.normalise(F.col("verifier")))
+    found = {r.verifier: r.p_state_operator for r in classifier.out_of_sample(names, classifier.training_set(seen, allowed)).collect()}
+    assert found.keys() == {branches[0], *others}
+    assert found[branches[0]] > classifier.THRESHOLD > max(found[v] for v in others)

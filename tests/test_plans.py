@@ -1,6 +1,8 @@
 """Physical plan checks: Python only where parsing needs it, pushdown and broadcasts."""
 
+from quaywise.operators.classify import allow_list
 from quaywise.plans import crawl, exports, facts
+from quaywise.sources.stored import read_table
 
 
 def plan(df):
@@ -8,9 +10,10 @@ def plan(df):
 
 
 def test_facts_plan_has_one_arrow_step_and_no_row_udf(spark, sf001):
-    p = plan(facts.pilotage_facts_frame(spark, sf001))
-    assert "MapInArrow" in p or "InMemoryRelation" in p
-    assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+    listings, pages, lists = (read_table(spark, sf001, t) for t in ("listings", "detail_pages", "verifier_lists"))
+    direct = facts.pilotage_facts_of(listings, pages, allow_list(lists, "scraper"))._jdf.queryExecution().executedPlan().toString()
+    assert direct.count("MapInArrow") == 1 and "EvalPython" not in direct
+    assert "Python" not in plan(facts.pilotage_facts_frame(spark, sf001)) and "MapInArrow" not in plan(facts.pilotage_facts_frame(spark, sf001))
 
 
 def test_relabelling_runs_without_python_and_broadcasts_the_allow_list(spark, sf001):
