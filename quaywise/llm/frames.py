@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,13 @@ def text_digest(text) -> F.Column:
     return F.unhex(F.md5(F.encode(F.coalesce(text, F.lit("")), "UTF-8")))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The same rows some hundred at a time, so that what is worked out for them takes little room."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def packs(sizes: Iterator[int], most: int) -> Iterator[tuple[int, int]]:
     """Cut a run of items into ranges whose sizes sum to at most ``most`` (or that hold one item)."""
     start, total, stop = 0, 0, 0

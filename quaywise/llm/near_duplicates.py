@@ -33,7 +33,7 @@ WORDS, SIMILAR = 5, 0.8
 BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
 #: Shingles that a task hashes together, and word hashes that it remembers.
-AT_ONCE, REMEMBERED = 100_000, 500_000
+AT_ONCE, REMEMBERED = 100_000, 200_000
 #: Distance up to which texts are near duplicates.
 REACH = 1 - SIMILAR + 1e-9
 #: Share of a text's weight before the first shared shingle that two near duplicates cannot both exceed.
@@ -119,7 +119,7 @@ def _bands(texts: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         powers = np.uint64(0x9E3779B97F4A7C15) ** np.arange(ROWS, dtype=np.uint64)
-        for rows in batches:
+        for rows in frames.slices(batches):
             found = [shingles(t, hashes) for t in rows["text"]]
             for a, b in frames.packs([len(s) for s, _ in found], AT_ONCE):
                 own = signatures(found[a:b]).reshape(-1, BANDS, ROWS)
@@ -139,7 +139,7 @@ def _shingled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pages, hashes = shared.value, WordHashes()
-        for rows in batches:
+        for rows in frames.slices(batches):
             at = rows["place"].to_numpy()
             hit = [bool((page := pages.get(p // PAGE_BITS + 1)) and page[p % PAGE_BITS // 8] >> p % 8 & 1) for p in at.tolist()]
             rows = rows[hit]
