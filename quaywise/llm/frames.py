@@ -4,14 +4,33 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise import session
 
+#: Rows that Spark hands to Python at once. Whole texts are long: 10,000 of them, Spark's default, fill memory on both sides.
+ROWS_TO_PYTHON = 500
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that start in here hand fewer rows to Python at once; the session's own setting, if lower, stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if 0 < int(before) <= ROWS_TO_PYTHON:
+        yield
+        return
+    spark.conf.set(name, ROWS_TO_PYTHON)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the cluster's shared storage and read back.
@@ -21,7 +40,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = session.run_dir(spark, name)
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
