@@ -53,3 +53,19 @@ def with_neighbour(df: DataFrame, order_cols, columns, name: str, step: int = 1)
     placed = global_row_number(df, order_cols, "place", "bigint")
     other = placed.select((F.col("place") - step).alias("place"), F.struct(*columns).alias(name))
     return placed.join(other, "place", "left")
+
+
+def with_greatest_before(df: DataFrame, order_cols, value, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of all rows before each row in a total order, NULL if there is none.
+
+    Rows are range-partitioned by the order; of each partition only its greatest value is shared. To stay within groups,
+    let ``value`` be a struct that begins with the columns of the group and the order begin with them, too.
+    """
+    shared_dir(df.sparkSession)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    parts = df.withColumn("_value", value).repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy("_part").agg(F.max("_value").alias("_most")).select("_part", F.max("_most").over(earlier).alias("_carried"))
+    within = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    joined = parts.withColumn("_own", F.max("_value").over(within)).join(F.broadcast(carried), "_part")
+    return joined.withColumn(name, F.greatest("_own", "_carried")).drop("_value", "_part", "_own", "_carried")
