@@ -7,18 +7,6 @@ from pyspark.sql import functions as F
 
 from quaywise.session import shared_dir
 
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and Spark picks a shuffle
-    join (or converts it at run time under AQE once the size is measured).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def global_row_number(df: DataFrame, order_cols, name: str = "rank", kind: str = "int") -> DataFrame:
     """1-based row number over a total order, computed in parallel.

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.functions.ranking import broadcast_if_small
-
 STATE_OPERATOR = "PELINDO"
 OTHER_OPERATOR = "NON PELINDO"
 CATEGORIES = (STATE_OPERATOR, OTHER_OPERATOR)
@@ -23,11 +21,11 @@ def categorize(df: DataFrame, allowed: DataFrame, col: str = "verifier", out: st
     """Label each row by exact, case-sensitive membership of ``col`` in ``allowed``.
 
     Listed names get the state-operator label; everything else, blank and NULL
-    included, gets the other label. The allow-list is a small dimension and is
-    broadcast after its size is checked.
+    included, gets the other label. Spark broadcasts the allow-list while it is
+    smaller than ``spark.sql.autoBroadcastJoinThreshold``.
     """
     hits = allowed.select(F.col("verifier").alias("_allowed")).distinct().withColumn("_hit", F.lit(True))
-    joined = df.join(broadcast_if_small(hits), F.col(col) == F.col("_allowed"), "left")
+    joined = df.join(hits, F.col(col) == F.col("_allowed"), "left")
     return joined.withColumn(out, category_of(F.col("_hit"))).drop("_allowed", "_hit")
 
 

@@ -106,44 +106,29 @@ def explode_leaves(df: DataFrame, column: str, keep) -> DataFrame:
     )
 
 
-MAX_FLAT_COLUMNS = 10_000
+def with_leaf_map(df: DataFrame, column: str) -> DataFrame:
+    """Replace ``column``, an object as text, by a map of its leaves from path to value, as last column.
+
+    Of a path that an object has twice, the first leaf counts. Without leaves the map is empty.
+    """
+    rows = df.withColumn("_leaves", leaves_col(column)).drop(column)
+    unique = F.expr("filter(_leaves, (l, i) -> array_position(transform(_leaves, x -> x.path), l.path) = i + 1)")
+    return rows.withColumn(column, F.map_from_entries(F.transform(unique, lambda l: F.struct(l["path"], l["value"])))).drop("_leaves")
 
 
-def flatten_column(df: DataFrame, column: str, keys=None, max_keys: int = MAX_FLAT_COLUMNS) -> DataFrame:
-    """Replace ``column`` with one column per leaf path, appended on the right.
+def headers(paths, taken, column: str) -> dict[str, str]:
+    """A column name for each leaf path of ``column``, unlike all others in any case.
 
-    Leaf paths are ordered by first appearance (row order, then position).
-    Unless ``keys`` is given, only the distinct paths reach the driver, at most
-    ``max_keys``. A path that clashes with a remaining column (case-insensitively)
-    is prefixed with the source column name, then suffixed if still taken.
+    A path that clashes with a ``taken`` name or an earlier path is prefixed with the column it comes from, then
+    numbered if that is taken, too.
     """
-    rest = [c for c in df.columns if c != column]
-    rows = df.withColumn("_leaves", leaves_col(column))
-    if keys is None:
-        firsts = (
-            rows.withColumn("_row", F.monotonically_increasing_id())
-            .select("_row", F.posexplode("_leaves").alias("_pos", "leaf"))
-            .groupBy("leaf.path")
-            .agg(F.min(F.struct("_row", "_pos")).alias("first"))
-        )
-        ordered = firsts.orderBy("first").limit(max_keys + 1).collect()
-        if len(ordered) > max_keys:
-            raise ValueError(f"more than {max_keys} leaf paths; pass the keys to keep")
-        keys = [r.path for r in ordered]
-    taken = {c.lower() for c in rest}
-    names = []
-    for k in keys:
-        name = k if k.lower() not in taken else f"{column}.{k}"
-        n = 2
-        while name.lower() in taken:
-            name = f"{column}.{k}#{n}"
-            n += 1
-        taken.add(name.lower())
-        names.append(name)
-    # First occurrence of each path, so the map never sees a repeated key.
-    unique = F.expr(
-        "filter(_leaves, (l, i) -> array_position(transform(_leaves, x -> x.path), l.path) = i + 1)"
-    )
-    record = F.map_from_entries(F.transform(unique, lambda l: F.struct(l["path"], l["value"])))
-    out = rows.select(*rest, record.alias("_m"))
-    return out.select(*rest, *[F.try_element_at("_m", F.lit(k)).alias(n) for k, n in zip(keys, names)])
+    used, names = {c.lower() for c in taken}, {}
+    for path in paths:
+        name, n = path, 2
+        if name.lower() in used:
+            name = f"{column}.{path}"
+        while name.lower() in used:
+            name, n = f"{column}.{path}#{n}", n + 1
+        used.add(name.lower())
+        names[path] = name
+    return names

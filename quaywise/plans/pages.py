@@ -19,7 +19,7 @@ from quaywise.functions.ranking import global_row_number
 from quaywise.operators import markup as M
 from quaywise.operators.calls import extracted, legs_col, particulars_cols, work_order_cols
 from quaywise.session import run_dir, standing_table, widen
-from quaywise.sources.sinks import write_csv
+from quaywise.sources.sinks import write_record_csv
 from quaywise.sources.stored import DETAIL_PAGES_SCHEMA, accept_responses, current_fetch_ids, read_table
 
 PAGE_KEYS = ("page_id", "call_id", "port", "fetched_at")
@@ -219,7 +219,7 @@ def unpivot_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def records_of(parsed_pages: DataFrame, table_index: int = 0) -> DataFrame:
-    """Long-form records of one table: (page_id, row_pos, field_pos, field, value).
+    """Records of one table: (page_id, row_pos, fields), where fields is an array of (field, field_pos, value).
 
     The first row is a header when any of its cells is th. Data rows use only
     their td cells; the i-th td takes the i-th header name, else ``col_<i>``.
@@ -240,25 +240,24 @@ def records_of(parsed_pages: DataFrame, table_index: int = 0) -> DataFrame:
     df = df.select("page_id", "header", F.explode("data").alias("d"))
     df = df.select(
         "page_id",
-        F.col("d.i").alias("row_pos"),
+        F.col("d.i").cast("int").alias("row_pos"),
         F.expr("transform(d.tds, (c, i) -> named_struct('k', coalesce(get(header, i), concat('col_', i)), "
                "'v', c.text))").alias("pairs"),
     ).withColumn("keys", F.expr("transform(pairs, p -> p.k)"))
-    df = df.select(
+    return df.select(
         "page_id", "row_pos",
         F.expr("filter(transform(pairs, (p, i) -> named_struct('field', p.k, 'field_pos', i, "
                "'value', get(pairs, size(keys) - cast(array_position(reverse(keys), p.k) as int)).v)), "
                "x -> array_position(keys, x.field) = x.field_pos + 1)").alias("fields"),
     )
-    return df.select("page_id", F.col("row_pos").cast("int"), F.explode("fields").alias("f")).select(
-        "page_id", "row_pos", F.col("f.field_pos").cast("int").alias("field_pos"),
-        F.col("f.field").alias("field"), F.col("f.value").alias("value"),
-    )
 
 
 def table_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of each accepted page's first table, keyed by header or column position."""
-    return records_of(stored(spark, root))
+    """Records of each accepted page's first table, keyed by header or column position, one row per field."""
+    return records_of(stored(spark, root)).select("page_id", "row_pos", F.explode("fields").alias("f")).select(
+        "page_id", "row_pos", F.col("f.field_pos").cast("int").alias("field_pos"),
+        F.col("f.field").alias("field"), F.col("f.value").alias("value"),
+    )
 
 
 def key_union_of(attrs: DataFrame, key_col: str = "attr_key", pos_col: str = "attr_pos") -> DataFrame:
@@ -284,23 +283,20 @@ def write_records_of(records: DataFrame, json_path: str, csv_path: str) -> DataF
     """Write records as JSON Lines (absent keys omitted) and as CSV over the key union.
 
     The CSV has a column per distinct key, in order of first appearance (page,
-    row, position); only these names reach the driver. Each record is one row
-    holding a map, read back from the JSON's source for the CSV, so the columns
-    are map lookups with no pivot shuffle.
+    row, position); only these names reach the driver. A record stays one row
+    throughout, so neither file needs a pivot or a regrouping.
     """
     spark = records.sparkSession
-    entries = F.array_sort(F.collect_list(F.struct("field_pos", "field", "value")))
-    rows = records.groupBy("page_id", "row_pos").agg(entries.alias("entries"))
     stored = run_dir(spark, "record_maps")
-    rows.select(
-        "page_id", "row_pos", F.map_from_entries(F.expr("transform(entries, e -> struct(e.field, e.value))")).alias("record"), "entries"
-    ).write.parquet(stored)
+    record = F.map_from_entries(F.expr("transform(fields, f -> struct(f.field, f.value))"))
+    records.select("page_id", "row_pos", record.alias("record")).write.parquet(stored)
     rows = spark.read.parquet(stored)
-    rows.select("page_id", "row_pos", "record").write.mode("overwrite").json(json_path)
-    first = rows.select("page_id", "row_pos", F.explode("entries").alias("e")).groupBy("e.field").agg(
-        F.min(F.struct("page_id", "row_pos", "e.field_pos")).alias("first"))
+    rows.write.mode("overwrite").json(json_path)
+    # Fields keep their order in the map.
+    first = rows.select("page_id", "row_pos", F.posexplode("record").alias("pos", "field", "value")).groupBy("field").agg(
+        F.min(F.struct("page_id", "row_pos", "pos")).alias("first"))
     keys = [r.field for r in first.orderBy("first").collect()]
-    write_csv(rows.select(*[F.try_element_at("record", F.lit(k)).alias(k) for k in keys]), csv_path)
+    write_record_csv(rows.select("record"), csv_path, "record", {k: k for k in keys})
     return rows.select("page_id", "row_pos", F.to_json("record").alias("record"))
 
 

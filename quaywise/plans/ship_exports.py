@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quaywise.functions.text import collapse_ws
 from quaywise.operators.markup import clean_key, clean_value
-from quaywise.operators.nested import explode_leaves, flatten_column
+from quaywise.operators.nested import explode_leaves, headers, with_leaf_map
 from quaywise.plans.exports import read_string_csv
 from quaywise.session import run_dir
-from quaywise.sources.sinks import write_csv
+from quaywise.sources.sinks import write_csv, write_record_csv
 from quaywise.sources.stored import read_table
 
 CARRIED = ("call_no", "vessel", "port", "exported_at")
@@ -25,13 +25,22 @@ def ship_info_leaves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair(df: DataFrame, target: str, column: str = "ship_info") -> DataFrame:
-    """Expand ``column`` into one column per leaf and write a headed CSV.
+    """Write a headed CSV in which ``column`` is expanded into one column per leaf, however many there are.
 
-    Without the column the rows pass through unchanged.
+    The new columns stand last, in order of first appearance. Without the column the rows pass through unchanged. Returns
+    the rows with the leaves as a map. Only the distinct leaf paths reach Spark's driver, for the header.
     """
-    out = flatten_column(df, column) if column in df.columns else df
-    write_csv(out, target)
-    return out
+    if column not in df.columns:
+        write_csv(df, target)
+        return df
+    stored = run_dir(df.sparkSession, "leaf_maps")
+    with_leaf_map(df, column).select(F.monotonically_increasing_id().alias("_row"), "*").write.parquet(stored)
+    rows = df.sparkSession.read.parquet(stored)
+    leaves = rows.select("_row", F.posexplode(column).alias("pos", "path", "value"))
+    first = leaves.groupBy("path").agg(F.min(F.struct("_row", "pos")).alias("first")).orderBy("first")
+    rows = rows.drop("_row")
+    write_record_csv(rows, target, column, headers([r.path for r in first.collect()], rows.columns[:-1], column))
+    return rows
 
 
 def repair_csv(spark: SparkSession, source: str, target: str, column: str = "ship_info") -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaywise.functions.ranking import broadcast_if_small
 from quaywise.session import table_path
 
 LISTINGS_SCHEMA = T.StructType([
@@ -60,7 +59,8 @@ def resolve_ports(ports, port_table: DataFrame) -> DataFrame:
     if ports == "all" or (not isinstance(ports, str) and "all" in ports):
         return port_table.select("port").distinct()
     names = [ports] if isinstance(ports, str) else list(ports)
-    return port_table.sparkSession.createDataFrame([(p,) for p in names], "port string")
+    # From an expression, so that Spark knows how few they are and can broadcast them.
+    return port_table.sparkSession.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("port"))
 
 
 def default_months(as_of: _dt.date):
@@ -71,14 +71,13 @@ def default_months(as_of: _dt.date):
 def scan_listings(listings: DataFrame, port_sel: DataFrame, year: int, months, scopes=DEFAULT_SCOPES) -> DataFrame:
     """Stored listing fetches of the selected ports, year, months and scopes.
 
-    The port selection is a small dimension (bounded by the port table) and is
-    broadcast after its size is checked; year, month and scope are plain
-    predicates that reach the scan.
+    Year, month and scope are plain predicates that reach the scan. Spark
+    broadcasts the ports, of which there are never more than the port table has.
     """
     sel = listings.where(
         (F.col("year") == year) & F.col("month").isin(list(months)) & F.col("scope").isin(list(scopes))
     )
-    return sel.join(broadcast_if_small(port_sel.select("port").distinct()), "port", "left_semi")
+    return sel.join(port_sel.select("port").distinct(), "port", "left_semi")
 
 
 def current_fetch_ids(pages: DataFrame) -> DataFrame:

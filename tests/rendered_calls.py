@@ -24,7 +24,7 @@ def page(call):
     head = "".join(f"<th>{h}</th>" for h in ("Layanan", "Waktu Permohonan", "Waktu Persetujuan", "Proses", "Status", "Verifikator", "Nomor Produk", "Lokasi Sandar", "Status Integrasi"))
     return (
         f"<html><body><h3>{call.id} - {call.vessel}</h3><span class='badge'>NAKHODA : {call.captain}</span>"
-        f"<table><tr>{cells('Nama Perusahaan', ':', call.company, 'GT / DWT', ':', call.gt + ' / 9')}</tr></table>"
+        f"<table><tr>{cells('Nama Perusahaan', ':', call.company, 'GT / DWT', ':', call.gt + ' / 9', 'Bendera / Call Sign / IMO', ':', f'ID / {call.call_sign} / {call.imo}')}</tr></table>"
         f"<table><tr>{cells('ETA', ':', call.eta, 'ETD', ':', call.etd)}</tr><tr>{cells('Jenis Trayek', ':', 'Liner', 'Singgah', ':', call.stop)}</tr></table>"
         f"<table><tr>{head}</tr>{log}</table></body></html>"
     )
@@ -46,8 +46,9 @@ def build(folder, n=90, seed=5):
         cid = f"PKK.DN.{port}.2501.{i:09d}"
         for k in range(rng.randint(1, 3)):
             at, good = dt.datetime(2025, 7, 1) + dt.timedelta(days=k, minutes=i), rng.random() < 0.8
+            ship = i % 20
             call = SimpleNamespace(id=cid, port=port, vessel=f"KM CONTOH {i % 20}", captain="BUDI", company=f"PT {i % 7}", gt=str(100 + i), eta=f"2025-01-{i % 28 + 1:02d} 08:00",
-                                   etd=f"2025-01-{i % 28 + 1:02d} 20:00", stop="IDBBB", services=[service(rng) for _ in range(rng.randint(1, 7))], fetched_at=at, page_id=len(rows))
+                                   etd=f"2025-01-{i % 28 + 1:02d} {9 + i % 15:02d}:00", stop="IDBBB", call_sign=f"YB{ship // 2}", imo=str(9000 + (ship // 4 if ship < 8 else ship // 2)), services=[service(rng) for _ in range(rng.randint(1, 7))], fetched_at=at, page_id=len(rows))
             rows.append((len(rows), cid, port, 200 if good else 503, page(call) if good else rng.choice([None, ""]), at))
             if good:
                 pages[call.page_id] = current[cid] = call
@@ -61,3 +62,16 @@ def build(folder, n=90, seed=5):
     for name, frame in frames.items():
         frame.to_parquet(os.path.join(folder, f"{name}.parquet"), coerce_timestamps="us", index=False)
     return SimpleNamespace(root=str(folder), pages=pages, current=current, listings=frames["listings"])
+
+
+def expected_facts(world):
+    """The pilotage facts of the crawl, sorted."""
+    out = []
+    for row in world.listings.itertuples():
+        call = world.current.get(json.loads(row.body)["data"][0]["nomor_pkk"])
+        first = next((s for s in call.services if s["service"] in DEPARTURE), None) if call else None
+        if first and first["service"] == "SPK PANDU":
+            out.append((call.id, call.vessel, call.eta, call.etd, call.company, call.gt, "Liner", call.stop, "Keberangkatan", "SPK PANDU", first["verifier"], first["product_no"],
+                        first["berth"], first["product_no"], first["requested_at"] if first["product_no"] else "",
+                        "PELINDO" if first["verifier"] == VERIFIERS[0] else "NON PELINDO", row.port, row.year, row.month, row.scope))
+    return sorted(out)

@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from rendered_calls import DEPARTURE, FIELDS, VERIFIERS, build
+from rendered_calls import FIELDS, build, expected_facts
 
 from quaywise.operators.classify import allow_list
 from quaywise.plans import facts
@@ -16,18 +16,6 @@ def world(tmp_path_factory):
     return build(tmp_path_factory.mktemp("crawl"))
 
 
-def expected_facts(world):
-    out = []
-    for row in world.listings.itertuples():
-        call = world.current.get(json.loads(row.body)["data"][0]["nomor_pkk"])
-        first = next((s for s in call.services if s["service"] in DEPARTURE), None) if call else None
-        if first and first["service"] == "SPK PANDU":
-            out.append((call.id, call.vessel, call.eta, call.etd, call.company, call.gt, "Liner", call.stop, "Keberangkatan", "SPK PANDU", first["verifier"], first["product_no"],
-                        first["berth"], first["product_no"], first["requested_at"] if first["product_no"] else "",
-                        "PELINDO" if first["verifier"] == VERIFIERS[0] else "NON PELINDO", row.port, row.year, row.month, row.scope))
-    return sorted(out)
-
-
 def test_page_fields(spark, world):
     got = sorted(tuple(r) for r in P.service_rows(spark, world.root).collect())
     assert got == sorted((p, i, *[s[f] for f in FIELDS]) for p, c in world.pages.items() for i, s in enumerate(c.services))
@@ -51,8 +39,8 @@ def test_refresh_clears_emptied_partitions(spark, world, tmp_path):
 
 
 def test_records_beyond_two_thousand_rows(spark, tmp_path):
-    rows = [(1, 3000, 0, "GT", "5"), (1, 3000, 1, "DWT", "9"), (1, 2, 0, "LOA", "7")]
-    records = spark.createDataFrame(rows, "page_id long, row_pos int, field_pos int, field string, value string")
+    rows = [(1, 3000, [("GT", "5"), ("DWT", "9")]), (1, 2, [("LOA", "7")])]
+    records = spark.createDataFrame(rows, "page_id long, row_pos int, fields array<struct<field: string, value: string>>")
     P.write_records_of(records, str(tmp_path / "json"), str(tmp_path / "csv"))
     lines = sorted((json.loads(r.value) for r in spark.read.text(str(tmp_path / "json")).collect()), key=lambda r: r["row_pos"])
     assert [r["record"] for r in lines] == [{"LOA": "7"}, {"GT": "5", "DWT": "9"}]

@@ -1,11 +1,11 @@
 """Lenient object parsing and flattening. Cell texts below are made up for the tests."""
 
-import os
+import csv
 
 import pandas as pd
 import pytest
 
-from quaywise.operators.nested import flatten_column, leaves, parse_lenient
+from quaywise.operators.nested import leaves, parse_lenient
 from quaywise.plans import ship_exports
 
 
@@ -27,29 +27,54 @@ def test_lenient_leaves(text, expected):
     assert [(x["path"], x["value"]) for x in leaves(parse_lenient(text))] == expected
 
 
-def test_ship_info_leaves_matches_brute_force(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    got = sorted((tuple(r) for r in ship_exports.ship_info_leaves(spark, root).collect()), key=repr)
-    raw = pd.read_parquet(os.path.join(root, "ship_exports.parquet"))
-    want = []
-    for row in raw.itertuples(index=False):
-        info = None if pd.isna(row.ship_info) else row.ship_info
-        for leaf in leaves(parse_lenient(info)):
-            vessel = None if pd.isna(row.vessel) else row.vessel
-            want.append((row.call_no, vessel, row.port, row.exported_at, leaf["path"], leaf["value"]))
-    assert got == sorted(want, key=repr)
-
-
-def test_flatten_round_trip_and_clashes(spark):
-    df = spark.createDataFrame(
-        [("a", '{"GT": "1", "vessel": "X", "dim": {"len": "5"}}'), ("b", None), ("c", "{'gt': '2'}")],
-        "vessel string, ship_info string",
-    )
-    out = flatten_column(df, "ship_info")
-    assert out.columns == ["vessel", "GT", "ship_info.vessel", "dim.len", "ship_info.gt"]
-    rows = {r[0]: tuple(r) for r in out.collect()}
-    assert rows["a"][1:4] == ("1", "X", "5")
-    assert all(v is None for v in rows["b"][1:])
+INFO = [
+    ("a", '{"GT": "1", "vessel": "X, \\"Y\\"", "dim": {"len": "5"}}', {"GT": "1", "vessel": 'X, "Y"', "dim.len": "5"}),
+    ("b", None, {}),
+    ("c", "{'gt': 2, 'note': 'two\\nlines'}", {"gt": "2", "note": "two\nlines"}),
+    ("a", '{"GT": "1"} trailing', {}),
+    ("", '{"GT": null, "dim": {"len": [1, 2]}}', {"GT": "null", "dim.len": "[1, 2]"}),
+]
+
+
+def read_csv(folder):
+    """Rows of all files, each as a mapping from header to text."""
+    return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]
+
+
+def test_ship_info_leaves(spark, tmp_path):
+    rows = pd.DataFrame([(f"C{i}", v, "IDAAA", "2025", info) for i, (v, info, _) in enumerate(INFO)], columns=["call_no", "vessel", "port", "exported_at", "ship_info"])
+    rows.to_parquet(tmp_path / "ship_exports.parquet")
+    got = sorted(tuple(r) for r in ship_exports.ship_info_leaves(spark, str(tmp_path)).collect())
+    assert got == sorted((f"C{i}", v, "IDAAA", "2025", path, value) for i, (v, _, leaf) in enumerate(INFO) for path, value in leaf.items())
+    assert ship_exports.repair_ship_csv(spark, str(tmp_path)).count() == len(INFO)
+
+
+def test_repaired_csv_has_a_column_per_leaf(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "repaired"
+    source.mkdir()
+    with (source / "export.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("ship_info", "vessel"), *[(info, vessel) for vessel, info, _ in INFO]])
+    ship_exports.repair_csv(spark, str(source), str(target))
+    names = {"GT": "GT", "vessel": "ship_info.vessel", "dim.len": "dim.len", "gt": "ship_info.gt", "note": "note"}
+    want = [{"vessel": vessel} | {name: leaf.get(path, "") for path, name in names.items()} for vessel, _, leaf in INFO]
+    got = read_csv(target)
+    assert list(got[0]) == ["vessel", *names.values()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    with pytest.raises(ValueError):
+        ship_exports.repair_csv(spark, str(source), str(source) + "/")
+
+
+def test_more_leaves_than_a_table_can_have_columns(spark, tmp_path):
+    rows = [(str(i), str({f"k{i}_{j}": j for j in range(500)})) for i in range(30)]
+    ship_exports.repair(spark.createDataFrame(rows, "vessel string, ship_info string").repartition(3), str(tmp_path / "out"))
+    got = read_csv(tmp_path / "out")
+    assert {len(r) for r in got} == {1 + 30 * 500}
+    assert sorted((r["vessel"], {k: v for k, v in r.items() if v and k != "vessel"} == {f"k{r['vessel']}_{j}": str(j) for j in range(500)}) for r in got) == sorted((str(i), True) for i in range(30))
+
+
+def test_repair_of_an_empty_table_keeps_its_header(spark, tmp_path):
+    ship_exports.repair(spark.createDataFrame([], "vessel string, ship_info string"), str(tmp_path / "out"))
+    assert spark.read.csv(str(tmp_path / "out"), header=True).columns == ["vessel"]
 
 
 def test_repair_without_column_passes_through(spark, tmp_path):
