@@ -1,5 +1,6 @@
 """The fast tokenizer builds the same tree as the standard library parser."""
 
+import gc
 import os
 
 import pandas as pd
@@ -53,3 +54,10 @@ def test_stored_pages_same_tree(data_dir):
     pages = pd.read_parquet(os.path.join(data_dir, "odd", "detail_pages.parquet"), columns=["html"])
     for html in pages["html"].dropna():
         assert _dump(dom.build_tree(html)) == _dump(_slow(html))
+
+
+def test_trees_are_freed_without_the_garbage_collector():
+    gc.collect()
+    for html in TRICKY:
+        dom.parse_page(html)
+    assert gc.collect() == 0

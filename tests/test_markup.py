@@ -1,5 +1,6 @@
 """Extraction rules on hand-written pages, expectations traced by hand."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +202,28 @@ def test_named_operators(spark):
     assert both.count() == 8
     split = calls.split_compound(spark.createDataFrame([("a / b",)], "v string"), "v", ["x", None, "z"])
     assert tuple(split.collect()[0]) == ("a / b", "a", "")
+
+
+def test_few_pages_are_held_parsed_at_once(spark):
+    """A batch of any size is handed on in small parts."""
+
+    class Recorder:
+        schema = pages_frame(spark, [GOLDEN]).select("page_id", "html").schema
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1001)), "html": [GOLDEN] * 1001})
+    parts = list(M.parse_pages(Recorder())([batch]))
+    assert max(p.num_rows for p in parts) <= M.PAGES_AT_ONCE
+    assert [i for p in parts for i in p.column("page_id").to_pylist()] == list(range(1001))
+
+
+def test_a_filter_does_not_copy_the_search_for_pairs(spark):
+    """Filters on attributes reach down to the parsed pages without taking along more than a look-up."""
+    df = C.extracted(P.parsed(pages_frame(spark, [GOLDEN]))).select("page_id", *C.header_cols()).where("eta != '' and gt != ''")
+    assert len(df._jdf.queryExecution().optimizedPlan().toString()) < 50_000
+    assert df.count() == 1
