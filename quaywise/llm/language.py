@@ -117,7 +117,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
         return pd.Series(rows, dtype="object")
 
     chosen = labelled.select("lang", "text", (place / share).alias("place")).where("place < 1")
-    chosen = chosen.select("lang", "place", bits("text").alias("bits")).where("bits is not null").dropDuplicates(["lang", "bits"])
+    # Spark would copy the function into the filter on its result, and read each text twice.
+    chosen = chosen.select("lang", "place", bits.asNondeterministic()("text").alias("bits")).where("bits is not null").dropDuplicates(["lang", "bits"])
     rows = chosen.orderBy("place", "lang").limit(sample).collect()
     texts = np.frombuffer(b"".join(r.bits for r in rows), dtype=np.uint8).reshape(len(rows), BINS // 8)
     return solve(texts, [r.lang for r in rows])
@@ -137,7 +138,8 @@ def with_language(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
             names, scores = shared.value.predict(list(texts))
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    added = df.withColumn(tmp := frames.spare(df, "_language"), predict(F.col(frames.quoted(text))))
+    # Filters on the prediction must not predict again, either.
+    added = df.withColumn(tmp := frames.spare(df, "_language"), predict.asNondeterministic()(F.col(frames.quoted(text))))
     rest = frames.replaced(added, "lang_pred", "score")
     return rest.select("*", F.col(tmp)["lang_pred"].alias("lang_pred"), F.col(tmp)["score"].alias("score")).drop(tmp)
 

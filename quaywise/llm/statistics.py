@@ -70,4 +70,5 @@ def measured(text: str) -> F.Column:
         for texts in batches:
             yield pd.DataFrame([measure(t) for t in texts], columns=["counts", "shares"])
 
-    return of(text)
+    # Spark would copy the function into filters on its result, and measure each text twice.
+    return of.asNondeterministic()(text)

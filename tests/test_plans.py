@@ -1,5 +1,6 @@
 """Physical plan checks: Python only where parsing needs it, pushdown and broadcasts."""
 
+from quaywise.llm import language, outliers
 from quaywise.operators.classify import allow_list
 from quaywise.plans import crawl, exports, facts
 from quaywise.sources.stored import read_table
@@ -41,3 +42,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
     pages_scan = [s for s in scans if "detail_pages.parquet" in s][0]
     columns = [c.split("#")[0] for c in pages_scan.split("[", 1)[1].split("]")[0].split(",")]
     assert sorted(columns) == ["fetched_at", "html", "port", "status"]
+
+
+def test_texts_are_read_once_to_filter_on_what_they_show(spark):
+    docs = spark.createDataFrame([(i, "some words of a text", "en", "web") for i in range(3)], "doc_id bigint, text string, lang string, source string")
+    told = language.with_language(docs, language.fit(docs)).where("lang_pred != 'und'")
+    judged = outliers.document_statistics(docs).where("counts[0] > 1")
+    assert [df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") for df in (told, judged)] == [1, 1]
