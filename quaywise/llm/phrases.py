@@ -9,11 +9,13 @@ own positions confirm. With some slack, words may stand a little off their place
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,9 @@ from quaywise.llm import frames
 
 WINDOW = 10
 #: Words of a segment, about; and of the phrases that are looked up together.
-SEGMENT_WORDS, QUERY_WORDS = 2_000_000, 200_000
+SEGMENT_WORDS, QUERY_WORDS = 500_000, 200_000
+#: Texts that are taken out of a batch at once.
+TEXTS_AT_ONCE = 256
 #: Words are runs of ASCII letters, in lower case, digits and all characters beyond ASCII.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -31,17 +35,35 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").translate(WORD_BYTES).split() if text else []
 
 
-def _segment(keys: list, texts: list[list[int]], vocabulary: dict[bytes, int], slack: int) -> dict:
-    """Postings of some documents, each a list of word numbers; gaps of more than a window keep phrases inside one."""
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    starts = np.cumsum(lengths + slack) - lengths - slack
-    ids = np.fromiter((i for t in texts for i in t), dtype=np.int32, count=int(lengths.sum()))
-    at = (np.arange(len(ids)) + np.repeat(np.arange(len(texts)) * slack, lengths)).astype(np.int32)
-    order = np.argsort(ids, kind="stable")
-    return {
-        "keys": keys, "lengths": lengths.tolist(), "starts": starts.tolist(), "terms": b" ".join(vocabulary),
-        "counts": np.bincount(ids, minlength=len(vocabulary)).astype(np.int32).tobytes(), "positions": at[order].tobytes(),
-    }
+def _segment(keys: list, kind: pa.DataType, lengths: list[int], numbers: array, vocabulary: dict[bytes, int], slack: int) -> pa.RecordBatch:
+    """Postings of some documents, given the numbers of all their words; gaps of more than a window keep phrases inside one."""
+    sizes, ids = np.array(lengths, dtype=np.int64), np.frombuffer(numbers, dtype=np.int32)
+    starts = np.cumsum(sizes + slack) - sizes - slack
+    at = np.arange(len(ids), dtype=np.int32) + np.repeat(np.arange(len(sizes), dtype=np.int32) * np.int32(slack), sizes)
+    counts = np.bincount(ids, minlength=len(vocabulary)).astype(np.int32)
+    return pa.RecordBatch.from_pydict({
+        "keys": pa.array([keys], pa.list_(kind)), "lengths": pa.array([lengths], pa.list_(pa.int64())), "starts": pa.array([starts], pa.list_(pa.int64())),
+        "terms": [b" ".join(vocabulary)], "counts": [counts.tobytes()], "positions": [at[np.argsort(ids, kind="stable")].tobytes()],
+    })
+
+
+def segments(batches: Iterable[pa.RecordBatch], slack: int = 2 * WINDOW) -> Iterator[pa.RecordBatch]:
+    """The segments of batches of (key, text). Beside a batch, only the word numbers of one segment and a few texts are held."""
+    keys, lengths, numbers, vocabulary, kind = [], [], array("i"), {}, None
+    for batch in batches:
+        kind = batch.schema.field("key").type
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            rows = batch.slice(start, TEXTS_AT_ONCE)
+            for key, text in zip(rows.column("key").to_pylist(), rows.column("text").to_pylist(), strict=True):
+                before = len(numbers)
+                numbers.extend([vocabulary.setdefault(w, len(vocabulary)) for w in words(text)])
+                keys.append(key)
+                lengths.append(len(numbers) - before)
+                if len(numbers) >= SEGMENT_WORDS:
+                    yield _segment(keys, kind, lengths, numbers, vocabulary, slack)
+                    keys, lengths, numbers, vocabulary = [], [], array("i"), {}
+    if keys:
+        yield _segment(keys, kind, lengths, numbers, vocabulary, slack)
 
 
 def index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,21 +75,8 @@ def index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
         T.StructField("counts", T.BinaryType()), T.StructField("positions", T.BinaryType()),
     ])
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, texts, vocabulary, size = [], [], {}, 0
-        for rows in batches:
-            for k, t in zip(rows["key"].astype(object).where(rows["key"].notna(), None), rows["text"], strict=True):
-                texts.append([vocabulary.setdefault(w, len(vocabulary)) for w in words(t)])
-                keys.append(k)
-                size += len(texts[-1])
-                if size >= SEGMENT_WORDS:
-                    yield pd.DataFrame([_segment(keys, texts, vocabulary, 2 * WINDOW)])
-                    keys, texts, vocabulary, size = [], [], {}, 0
-        if keys:
-            yield pd.DataFrame([_segment(keys, texts, vocabulary, 2 * WINDOW)])
-
     rows = docs.select(F.col(frames.quoted(key)).alias("key"), F.col(frames.quoted(text)).alias("text"))
-    return frames.saved(rows.mapInPandas(segments, schema).withColumn("segment", F.expr("uuid()")), "phrase-index")
+    return frames.saved(rows.mapInArrow(segments, schema).withColumn("segment", F.expr("uuid()")), "phrase-index")
 
 
 class Queries:

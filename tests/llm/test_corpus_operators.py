@@ -4,8 +4,10 @@ import json
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -155,6 +157,20 @@ def test_phrases_match_brute_force_and_near_ones_with_slack(spark, docs, empty):
     assert phrases.without_contaminated(empty, items).count() == 0
 
 
+def test_phrase_index_holds_few_words_at_once():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(WORDS, k=400)) for _ in range(100)]  # made up
+    batch = pa.RecordBatch.from_pydict({"key": range(5000), "text": texts * 50})
+    tracemalloc.start()
+    try:
+        indexed = sum(sum(s.column("lengths")[0].as_py()) for s in phrases.segments([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert indexed == 5000 * 400
+    assert peak < 30e6
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(8)
     other = [w[::-1] + "u" for w in WORDS]
