@@ -12,17 +12,7 @@ from pyspark.sql import functions as F
 
 from quaywise import session
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the cluster's shared storage and read back.
-
-    Later steps then start from stored rows: a lost executor costs no earlier
-    step, and rows that are read twice are the same both times.
-    """
-    spark = df.sparkSession
-    path = session.run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+saved = session.saved
 
 
 def addressed(df: DataFrame) -> tuple[DataFrame, F.Column]:

@@ -11,7 +11,7 @@ from quaywise.operators.graph import connected_components, pagerank
 from quaywise.operators import calls as C
 from quaywise.plans import pages as P
 from quaywise.plans.analytics import route_pairs_frame
-from quaywise.session import run_dir
+from quaywise.session import saved
 from quaywise.sources.stored import read_table
 
 DAMPING = 0.85
@@ -48,9 +48,7 @@ def vessel_identity_groups(spark: SparkSession, root: str) -> DataFrame:
         *C.particulars_cols()[1:3],
     )
     # Names and what links them are read several times, the pages once.
-    narrow = run_dir(spark, "vessel_names")
-    P.restrict_to_current(calls, pages).where(F.col("name") != "").write.parquet(narrow)
-    calls = spark.read.schema(calls.schema).parquet(narrow)
+    calls = saved(P.restrict_to_current(calls, pages).where(F.col("name") != ""), "vessel_names")
     links = calls.select("name", F.concat(F.lit("imo:"), "imo").alias("via")).where(F.col("imo") != "").unionByName(
         calls.select("name", F.concat(F.lit("cs:"), "call_sign").alias("via")).where(F.col("call_sign") != "")
     ).select(F.col("name").alias("item"), "via")

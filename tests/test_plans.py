@@ -2,7 +2,7 @@
 
 from quaywise.llm import language, outliers
 from quaywise.operators.classify import allow_list
-from quaywise.plans import crawl, exports, facts
+from quaywise.plans import crawl, exports, facts, history
 from quaywise.sources.stored import read_table
 
 
@@ -49,3 +49,9 @@ def test_texts_are_read_once_to_filter_on_what_they_show(spark):
     told = language.with_language(docs, language.fit(docs)).where("lang_pred != 'und'")
     judged = outliers.document_statistics(docs).where("counts[0] > 1")
     assert [df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") for df in (told, judged)] == [1, 1]
+
+
+def test_calls_are_taken_from_the_pages_before_they_are_ordered(spark, sf001, monkeypatch):
+    for job, step in ((history.port_visits, "visits"), (history.vessel_voyages, "voyages")):
+        monkeypatch.setattr(history, step, lambda calls: calls)
+        assert "texts" not in job(spark, sf001)._jdf.queryExecution().toString()
