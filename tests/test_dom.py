@@ -72,6 +72,7 @@ ROWS = [
     f"<table><tr><td>A &amp; B</td>{CELLS}</tr><tr><td>a<td>b</tr><tr><td>a</th></td></tr></table>",
     f"<table><tr><td>Captain</td><td class=\"badge\">S</td></tr><tr>{CELLS}</tr></table>",
     f"<b>Nakhoda</b><tr>{CELLS}</tr><span class=badge>S</span>",
+    f"<table><tr>{CELLS}</tr>\n <tr><th>Layanan</th></tr> x <tr>{CELLS}</tr></table><tr>{CELLS}</tr>",
     f"<div><b>Nakhoda</b></div><tr><td class=\"a badge\">S</td></tr><h1>t<tr>{CELLS}</tr></h1>",
     "<table><tr></tr><tr><td title=\"1\">a</td></tr><tr><td title='<'>a</td></tr><track><tr><td>open",
 ]
