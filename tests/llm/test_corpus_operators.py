@@ -242,6 +242,22 @@ def test_pipeline_stages_chain(spark, docs, empty, tmp_path):
         assert (start is empty and not kept) or (set(range(8, 60)) <= kept and 7 not in kept and 102 not in kept and left.where("not exact").isEmpty())
 
 
+def test_pipeline_hands_few_texts_at_a_time_to_python(spark, docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    before = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    try:
+        for given, most in ((10_000, 500), (0, 500), (70, 70)):
+            spark.conf.set(corpus_pipeline.BATCH_ROWS, given)
+            corpus_pipeline.known_language(spark, docs, "")
+            found = [r.n for r in spark.range(0, 1200, 1, 1).mapInArrow(sizes, "n long").collect()]
+            assert sum(found) == 1200 and max(found) == most
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, before)
+
+
 def test_pieces_cover_the_text():
     assert all("".join(PIECES.findall(t)) == t for t in TEXTS) and re.sub(r"\S", "", "a b") == " "
 
