@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from quaywise.plans import pages
 from quaywise.plans.crawl import failed_fetches, merge_page_store, upsert_page_store
 from quaywise.sources.stored import DETAIL_PAGES_SCHEMA, read_table
 
@@ -49,3 +51,16 @@ def test_store_equals_one_merge_of_all_fetches(spark, data_dir, tmp_path):
         store = upsert_page_store(spark, pages.where(F.pmod(F.xxhash64("page_id"), F.lit(3)) == i), str(tmp_path / "store"), str(tmp_path / "failed"))
     assert bag(store) == bag(merge_page_store(None, pages))
     assert spark.read.parquet(str(tmp_path / "failed")).select("page_id").distinct().count() == failed_fetches(pages).select("page_id").distinct().count()
+
+
+def test_few_pages_at_a_time_go_to_python(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"page_id": [batch.num_rows]})
+
+    monkeypatch.setattr(pages, "parsed", lambda new: new.coalesce(1).mapInArrow(sizes, "page_id long"))
+    rows = spark.range(900).selectExpr("id page_id", "'c' call_id", "'p' port", "200 status", "'<p>x</p>' html", "timestamp'2024-01-01' fetched_at")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = [r.page_id for r in pages.extend_parsed(rows, str(tmp_path / "parsed")).collect()]
+    assert sum(found) == 900 and max(found) <= 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
